@@ -44,6 +44,21 @@ def feed_reject_report(spark: SparkSession, folder: str) -> DataFrame:
     return feed_ops.reject_report(tables.case_feed(spark, folder))
 
 
+FEED_REJECT_REPORT_SQL = sql.with_ctes(
+    sql.ANNOTATED_FEED_CTE,
+    """SELECT uid, delivery_id, date, list_filter([
+         CASE WHEN t_date IS NULL THEN 'date' END,
+         CASE WHEN x_fips_code IS NOT NULL AND t_fips_code IS NULL THEN 'fips_code' END,
+         CASE WHEN x_total_population IS NOT NULL AND t_total_population IS NULL THEN 'total_population' END,
+         CASE WHEN x_cumulative_cases IS NOT NULL AND t_cumulative_cases IS NULL THEN 'cumulative_cases' END,
+         CASE WHEN x_cumulative_deaths IS NOT NULL AND t_cumulative_deaths IS NULL THEN 'cumulative_deaths' END,
+         CASE WHEN x_new_cases IS NOT NULL AND t_new_cases IS NULL THEN 'new_cases' END,
+         CASE WHEN x_new_deaths IS NOT NULL AND t_new_deaths IS NULL THEN 'new_deaths' END],
+         lambda x: x IS NOT NULL) AS failed
+       FROM flagged WHERE NOT accepted""",
+)
+
+
 def lake_high_water_mark(spark: SparkSession, folder: str) -> DataFrame:
     """The lake's latest day as each landing day's ingest run finds it."""
     landed = tables.case_feed(spark, folder)
