@@ -43,9 +43,15 @@ def landing_marks(typed: DataFrame, landings: DataFrame | None = None) -> DataFr
     return per_day.select("landing_day", F.max("_day_max").over(earlier).alias("mark"))
 
 
-def replay_daily_ingest(typed: DataFrame) -> DataFrame:
-    """The lake after one ingest run per landing day, in lake columns, repeats kept."""
+def replay_daily_ingest(typed: DataFrame, initial_mark: dt.date | str | None = None) -> DataFrame:
+    """The rows one ingest run per landing day appends, in lake columns, repeats kept.
+
+    ``initial_mark`` is the lake's latest day before the first of these runs (None for an
+    empty lake).  Running the landing days one by one or all at once gives the same rows.
+    """
     marks = landing_marks(typed)
+    if initial_mark is not None:
+        marks = marks.withColumn("mark", F.greatest("mark", F.lit(initial_mark).cast("date")))
     kept = (
         typed.withColumn("landing_day", landing_day())
         .join(F.broadcast(marks), "landing_day")

@@ -78,50 +78,62 @@ lake AS (
 )"""
 )
 
-# Lake rows complete in the nine data columns.
-CLEAN_CTE = (
-    LAKE_CTE
-    + """,
-clean AS (
-  SELECT * FROM lake
+def star_block(source: str, suffix: str = "") -> str:
+    """CTEs clean, location_dim, date_dim, fact and report (each name ending in ``suffix``)
+    built over the lake-shaped relation ``source``; appended after other CTEs."""
+    c, l, d, f, r = (f"{n}{suffix}" for n in ("clean", "location_dim", "date_dim", "fact", "report"))
+    return f""",
+{c} AS (
+  SELECT * FROM {source}
   WHERE county IS NOT NULL AND fips_code IS NOT NULL AND state IS NOT NULL AND date IS NOT NULL
     AND total_population IS NOT NULL AND NOT isnan(total_population)
     AND cumulative_cases IS NOT NULL AND NOT isnan(cumulative_cases)
     AND cumulative_deaths IS NOT NULL AND NOT isnan(cumulative_deaths)
     AND new_cases IS NOT NULL AND NOT isnan(new_cases)
     AND new_deaths IS NOT NULL AND NOT isnan(new_deaths)
-)"""
-)
-
-# Location and date dimensions and the fact over the clean rows.
-STAR_CTE = (
-    CLEAN_CTE
-    + """,
-location_dim AS (
+),
+{l} AS (
   SELECT CAST(row_number() OVER (ORDER BY state, county, fips_code, total_population) AS INTEGER)
            AS location_key, state, county, fips_code, total_population
-  FROM (SELECT DISTINCT state, county, fips_code, total_population FROM clean)
+  FROM (SELECT DISTINCT state, county, fips_code, total_population FROM {c})
 ),
-date_dim AS (
+{d} AS (
   SELECT CAST(row_number() OVER (ORDER BY date) AS INTEGER) AS date_key, date,
          CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
          CAST(day(date) AS INTEGER) AS day
-  FROM (SELECT DISTINCT date FROM clean)
+  FROM (SELECT DISTINCT date FROM {c})
 ),
-fact AS (
+{f} AS (
   SELECT l.location_key, d.date_key, c.cumulative_cases, c.cumulative_deaths,
          c.new_cases, c.new_deaths
-  FROM clean c
-  JOIN location_dim l ON c.state = l.state AND c.county = l.county
+  FROM {c} c
+  JOIN {l} l ON c.state = l.state AND c.county = l.county
        AND c.fips_code = l.fips_code AND c.total_population = l.total_population
-  JOIN date_dim d ON c.date = d.date
+  JOIN {d} d ON c.date = d.date
 ),
-report AS (
+{r} AS (
   SELECT l.state, d.date, sum(f.new_cases) AS new_cases, sum(f.new_deaths) AS new_deaths
-  FROM fact f JOIN location_dim l USING (location_key) JOIN date_dim d USING (date_key)
+  FROM {f} f JOIN {l} l USING (location_key) JOIN {d} d USING (date_key)
   GROUP BY l.state, d.date
 )"""
-)
+
+
+# Lake rows complete in the nine data columns, and the star schema over them.
+STAR_CTE = LAKE_CTE + star_block("lake")
+CLEAN_CTE = STAR_CTE
+
+# The latest landed version of every (uid, date) among typed rows.
+SNAPSHOT_BLOCK = """,
+snapshot AS (
+  SELECT uid, county, fips_code, state, date, total_population, cumulative_cases,
+         cumulative_deaths, new_cases, new_deaths, delivery_id, landed_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY uid, date ORDER BY
+      landed_at DESC, delivery_id DESC, new_cases DESC NULLS LAST,
+      cumulative_cases DESC NULLS LAST, new_deaths DESC NULLS LAST,
+      cumulative_deaths DESC NULLS LAST, total_population DESC NULLS LAST,
+      fips_code DESC NULLS LAST, county DESC NULLS LAST, state DESC NULLS LAST) AS rn
+    FROM typed) WHERE rn = 1
+)"""
 
 
 def with_ctes(ctes: str, body: str) -> str:

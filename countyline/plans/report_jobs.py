@@ -190,20 +190,7 @@ def latest_revision_snapshot(
     return revisions.latest_revision_snapshot(typed_feed(spark, folder), as_of)
 
 
-_SNAPSHOT_CTE = (
-    sql.TYPED_FEED_CTE
-    + """,
-snapshot AS (
-  SELECT uid, county, fips_code, state, date, total_population, cumulative_cases,
-         cumulative_deaths, new_cases, new_deaths, delivery_id, landed_at FROM (
-    SELECT *, row_number() OVER (PARTITION BY uid, date ORDER BY
-      landed_at DESC, delivery_id DESC, new_cases DESC NULLS LAST,
-      cumulative_cases DESC NULLS LAST, new_deaths DESC NULLS LAST,
-      cumulative_deaths DESC NULLS LAST, total_population DESC NULLS LAST,
-      fips_code DESC NULLS LAST, county DESC NULLS LAST, state DESC NULLS LAST) AS rn
-    FROM typed) WHERE rn = 1
-)"""
-)
+_SNAPSHOT_CTE = sql.TYPED_FEED_CTE + sql.SNAPSHOT_BLOCK
 
 LATEST_REVISION_SNAPSHOT_SQL = sql.with_ctes(_SNAPSHOT_CTE, "SELECT * FROM snapshot")
 
