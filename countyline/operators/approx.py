@@ -34,13 +34,18 @@ def approx_new_cases_quantiles(clean: DataFrame, accuracy: int = 10000) -> DataF
     )
 
 
-def top_locations(clean: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` places with the largest totals of positive new cases.
-
-    One aggregation pass (partial sums per task, then per place) gives every place's total;
-    with at most ``k`` places above any share s >= 1/k of the grand total, all of them are
-    among the ``k`` largest.  Totals are exact, so the estimate error is zero.
+def top_locations(clean: DataFrame, k: int = 20, min_share: float = 0.01) -> DataFrame:
+    """Places carrying the largest shares of all positive new cases, with their totals.
+
+    One aggregation pass (partial sums per task, then per place) gives every place's exact
+    total.  The result holds the ``k`` largest places and, beyond them, every place whose
+    total is at least ``min_share`` of the grand total, so no large share is ever cut off by
+    the row limit.  The ``k`` largest come from a distributed top-k, the grand total from one
+    aggregate; totals are exact, so the estimate error is zero.
     """
     positive = F.when(F.col("new_cases") > 0, F.col("new_cases")).otherwise(F.lit(0.0))
     totals = clean.groupBy(*PLACE_COLUMNS).agg(F.sum(positive).alias("est_total"))
-    return totals.orderBy(F.desc("est_total"), *PLACE_COLUMNS).limit(k)
+    grand = totals.agg(F.sum("est_total")).first()[0] or 0.0
+    largest = totals.orderBy(F.desc("est_total"), *PLACE_COLUMNS).limit(k)
+    large_share = totals.where(F.col("est_total") >= F.lit(min_share * grand))
+    return largest.unionByName(large_share).distinct()
