@@ -6,6 +6,7 @@ from countyline.functions.parse import (
     NUMBER_PATTERN,
     calendar_parts,
     is_missing,
+    names_where,
     strict_date,
     strict_double,
     strict_int,
@@ -19,6 +20,7 @@ __all__ = [
     "NUMBER_PATTERN",
     "calendar_parts",
     "is_missing",
+    "names_where",
     "strict_date",
     "strict_double",
     "strict_int",

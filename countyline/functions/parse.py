@@ -33,9 +33,12 @@ def trim_to_null(c: Column | str) -> Column:
 
 
 def strict_date(c: Column | str) -> Column:
-    """A real calendar day written yyyy-MM-dd, else NULL."""
+    """A real calendar day written yyyy-MM-dd, else NULL.
+
+    The pattern fixes the layout; the cast then rejects days that do not exist (2023-02-30).
+    """
     c = _col(c)
-    return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(DATE_PATTERN), c.try_cast("date"))
 
 
 def strict_int(c: Column | str) -> Column:
@@ -56,6 +59,17 @@ def is_missing(c: Column | str) -> Column:
     return c.isNull() | F.isnan(c)
 
 
+def names_where(conditions: list[tuple[str, Column]]) -> Column:
+    """An array of the names whose condition holds, in the given order.
+
+    Built from ``concat`` of one-element arrays rather than a lambda filter, so the whole
+    expression stays inside whole-stage codegen.
+    """
+    empty = F.array().cast("array<string>")
+    parts = [F.when(cond, F.array(F.lit(name))).otherwise(empty) for name, cond in conditions]
+    return F.concat(*parts) if parts else empty
+
+
 def calendar_parts(date: Column | str) -> dict[str, Column]:
     """year, month (1-12) and day of month of a date, for ``withColumns``."""
     d = _col(date)

@@ -19,7 +19,7 @@ def delivery_audit(deliveries: DataFrame, feed: DataFrame) -> DataFrame:
     as small as the deliveries table.
     """
     annotated = annotate_feed(feed)
-    ok = F.size("failed") == 0
+    ok = F.col("accepted")
     per_delivery = annotated.groupBy("delivery_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(~ok, F.lit(1))).alias("rejected"),

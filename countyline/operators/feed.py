@@ -11,7 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countyline.functions import calendar_parts, strict_date, strict_double, strict_int, trim_to_null
+from countyline.functions import (
+    calendar_parts,
+    names_where,
+    strict_date,
+    strict_double,
+    strict_int,
+    trim_to_null,
+)
 from countyline.schemas import FEED_COLUMNS, LAKE_COLUMNS, MEASURES, TYPED_COLUMNS
 
 # Columns whose parse can fail, in the order failures are reported.
@@ -25,7 +32,8 @@ def annotate_feed(feed: DataFrame) -> DataFrame:
 
     ``failed`` names the columns whose text does not parse: ``date`` when it is NULL, blank or
     not a real yyyy-MM-dd day after trimming; any other checked column when it is non-NULL
-    after trimming and does not parse as its type.  An accepted row has an empty ``failed``.
+    after trimming and does not parse as its type.  ``accepted`` is true exactly when
+    ``failed`` is empty; filters use it because a plain boolean stays in generated code.
     """
     trimmed = {
         "uid": trim_to_null("uid"),
@@ -52,19 +60,23 @@ def annotate_feed(feed: DataFrame) -> DataFrame:
         *[F.col(f"_x_{c}") for c in ["fips_code", *_NUMERIC]],
         *[typed[c].alias(f"t_{c}") for c in typed],
     )
-    fails = [F.when(F.col("t_date").isNull(), F.lit("date"))]
+    checks = [("date", F.col("t_date").isNull())]
     for c in ["fips_code", *_NUMERIC]:
-        fails.append(F.when(F.col(f"_x_{c}").isNotNull() & F.col(f"t_{c}").isNull(), F.lit(c)))
+        checks.append((c, F.col(f"_x_{c}").isNotNull() & F.col(f"t_{c}").isNull()))
+    accepted = F.lit(True)
+    for _, failed in checks:
+        accepted = accepted & ~failed
     return staged.select(
         *[F.col(c) for c in FEED_COLUMNS],
         *[F.col(f"t_{c}") for c in typed],
-        F.array_compact(F.array(*fails)).alias("failed"),
+        accepted.alias("accepted"),
+        names_where(checks).alias("failed"),
     )
 
 
 def typed_rows(annotated: DataFrame) -> DataFrame:
     """Accepted rows in typed form: uid, the nine data columns, delivery_id, landed_at."""
-    out = annotated.where(F.size("failed") == 0)
+    out = annotated.where(F.col("accepted"))
     return out.select(
         *[
             F.col(f"t_{c}").alias(c) if c not in ("delivery_id", "landed_at") else F.col(c)
@@ -75,7 +87,7 @@ def typed_rows(annotated: DataFrame) -> DataFrame:
 
 def rejected_rows(annotated: DataFrame) -> DataFrame:
     """The quarantine: rejected rows with their original text and the failing columns."""
-    return annotated.where(F.size("failed") > 0).select(*FEED_COLUMNS, "failed")
+    return annotated.where(~F.col("accepted")).select(*FEED_COLUMNS, "failed")
 
 
 def type_feed(feed: DataFrame) -> DataFrame:

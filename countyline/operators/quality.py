@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from countyline.functions import names_where
 from countyline.schemas import LAKE_DATA_COLUMNS
 
 
@@ -23,8 +24,11 @@ def not_null_violations(rows: DataFrame, columns: Sequence[str] = LAKE_DATA_COLU
     Returns those columns as stored and ``violations``, the offending column names in order.
     """
     columns = list(columns)
-    names = F.array_compact(F.array(*[F.when(_missing(rows, c), F.lit(c)) for c in columns]))
-    return rows.select(*columns, names.alias("violations")).where(F.size("violations") > 0)
+    checks = [(c, _missing(rows, c)) for c in columns]
+    any_missing = F.lit(False)
+    for _, cond in checks:
+        any_missing = any_missing | cond
+    return rows.where(any_missing).select(*columns, names_where(checks).alias("violations"))
 
 
 def cumulative_breaks(snapshot: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from countyline.functions import names_where
+
 
 def forecast_new_cases(report: DataFrame, horizon: int = 14, history_days: int = 28) -> DataFrame:
     """Per state, new cases for each of the ``horizon`` days after its last report day.
@@ -92,17 +94,14 @@ def score_anomalies(
         F.lag("cumulative_cases").over(prev).alias("_prev_cum"),
     )
     z = F.when(F.col("_sd") > 0, (v - F.col("baseline_mean")) / F.col("_sd"))
-    flags = F.array_compact(
-        F.array(
-            F.when(v < 0, F.lit("negative_new")),
-            F.when(F.col("cumulative_cases") < F.col("_prev_cum"), F.lit("cumulative_drop")),
-            F.when((z > spike_z) & (v >= min_count), F.lit("spike")),
-            F.when(
-                (v >= min_count) & (v >= dump_factor * F.greatest(F.col("baseline_mean"), F.lit(1.0))),
-                F.lit("dump"),
-            ),
-            F.when((v == 0) & (F.col("baseline_mean") >= min_count), F.lit("silent_after_activity")),
-        )
+    flags = names_where(
+        [
+            ("negative_new", v < 0),
+            ("cumulative_drop", F.col("cumulative_cases") < F.col("_prev_cum")),
+            ("spike", (z > spike_z) & (v >= min_count)),
+            ("dump", (v >= min_count) & (v >= dump_factor * F.greatest(F.col("baseline_mean"), F.lit(1.0)))),
+            ("silent_after_activity", (v == 0) & (F.col("baseline_mean") >= min_count)),
+        ]
     )
     out = scored.select(
         "uid", "state", "county", "date", "new_cases", "baseline_mean", z.alias("zscore"), flags.alias("flags")

@@ -14,17 +14,27 @@ from pyspark.sql import DataFrame, SparkSession
 from countyline.operators.feed import type_feed
 from countyline.operators.ingest import replay_daily_ingest
 from countyline.operators.star import clean_rows, daily_fact, date_dim, location_dim
-from countyline.sources.tables import case_feed
+from countyline.session import materialize
+from countyline.sources.tables import case_feed, spread_for_cpu
 
 
 def typed_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted, typed rows of the whole landed feed."""
-    return type_feed(case_feed(spark, folder))
+    """Accepted, typed rows of the whole landed feed (lazy: typed where it is read)."""
+    return type_feed(spread_for_cpu(case_feed(spark, folder)))
+
+
+def stored_typed_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed feed written once to the shared folder and read back.
+
+    Typing is the costliest per-row step; jobs whose plans read the typed rows more than once
+    (the lake rule reads them for its marks and for its rows) type them only once this way.
+    """
+    return materialize(typed_feed(spark, folder), "typed-feed")
 
 
 def daily_lake(spark: SparkSession, folder: str) -> DataFrame:
     """The lake as the daily ingest leaves it after one run per landing day."""
-    return replay_daily_ingest(typed_feed(spark, folder))
+    return replay_daily_ingest(stored_typed_feed(spark, folder))
 
 
 def clean_lake(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from countyline.operators import ingest as ingest_ops
 from countyline.operators import quality
 from countyline.operators import star as star_ops
 from countyline.plans import reference_sql as sql
+from countyline.plans.ingest import stage_batch
 from countyline.plans.model import clean_lake, daily_lake, star_of, typed_feed
 from countyline.sources import tables
 from countyline.sources.lake import write_quarantine
@@ -22,7 +23,7 @@ from countyline.session import fresh_path
 
 def feed_typing(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted rows of the landed feed, typed; rejected rows go to a quarantine folder."""
-    annotated = feed_ops.annotate_feed(tables.case_feed(spark, folder))
+    annotated = stage_batch(tables.case_feed(spark, folder))
     write_quarantine(feed_ops.rejected_rows(annotated), fresh_path(spark, "quarantine"))
     return feed_ops.typed_rows(annotated)
 

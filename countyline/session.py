@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a deployment should give the session.  AQE re-plans joins and shuffle sizes at
 # run time; aggregate pushdown lets the lake's latest day come from Parquet footers instead of
@@ -44,3 +44,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     if spark.sparkContext.getCheckpointDir():
         return
     spark.sparkContext.setCheckpointDir(shared_root(spark))
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh Parquet folder under the shared root and read it back.
+
+    Used where several branches of one job read the same derived rows: they then scan the
+    written table (columnar, pruned, and safe from lost executors) instead of recomputing it.
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -23,3 +23,17 @@ def feed_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 def state_areas(spark: SparkSession, folder: str) -> DataFrame:
     """States with abbreviation, code and region (a fixed, small table)."""
     return read_table(spark, folder, "state_areas")
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over the session's cores when the scan gives fewer partitions than that.
+
+    A landed table stored as one large unsplittable file is read by a single task; before a
+    CPU-heavy step such as typing, a round-robin repartition lets every core take part.  A
+    table of many files already gives enough partitions and is returned unchanged, so no
+    shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
