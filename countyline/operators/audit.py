@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from countyline.operators.feed import annotate_feed
@@ -135,3 +135,33 @@ def late_arrival_report(typed: DataFrame, late_after_days: int = 2) -> DataFrame
         F.max("lag").cast("int").alias("max_lag_days"),
         F.avg("lag").alias("mean_lag_days"),
     )
+
+
+def quarantine_summary(rejects: DataFrame) -> DataFrame:
+    """Rejected rows per landing day and failing column (a row counts once per column)."""
+    per_column = rejects.select(
+        F.to_date("landed_at").alias("landing_day"), F.explode("failed").alias("column")
+    )
+    return per_column.groupBy("landing_day", "column").agg(F.count(F.lit(1)).alias("rejected_rows"))
+
+
+def location_reporting_profile(typed: DataFrame) -> DataFrame:
+    """Per uid: first and last report day, distinct report days, the share of days in that
+    span with a report, and the median gap in days between consecutive report days.
+
+    Report days are first reduced to one row per (uid, date); the gap window then holds one
+    uid's days, a series bounded by the calendar.
+    """
+    days = typed.select("uid", "date").distinct()
+    gap = F.datediff("date", F.lag("date").over(Window.partitionBy("uid").orderBy("date")))
+    with_gap = days.withColumn("_gap", gap)
+    out = with_gap.groupBy("uid").agg(
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.count(F.lit(1)).alias("reports"),
+        F.median("_gap").alias("median_gap_days"),
+    )
+    span = F.datediff("last_date", "first_date") + 1
+    return out.select(
+        "uid", "first_date", "last_date", "reports", (F.col("reports") / span).alias("coverage"), "median_gap_days"
+    )

@@ -161,3 +161,28 @@ def location_daily_gap_fill(clean: DataFrame) -> DataFrame:
         F.coalesce("new_deaths", F.lit(0.0)).alias("new_deaths"),
         F.coalesce("reported", F.lit(False)).alias("reported"),
     )
+
+
+def state_populations(clean: DataFrame) -> DataFrame:
+    """Each state's population: the sum over its places of their latest population.
+
+    A place's latest population is the one on its latest clean date (the larger on a tie);
+    the table has one row per state.
+    """
+    latest = clean.groupBy(*PLACE_COLUMNS).agg(
+        F.max(F.struct("date", "total_population")).alias("_latest")
+    )
+    return latest.groupBy("state").agg(F.sum("_latest.total_population").alias("population"))
+
+
+def state_per_capita_daily(report: DataFrame, clean: DataFrame) -> DataFrame:
+    """New cases and deaths per 100,000 residents per state and day (NULL for population 0)."""
+    pops = state_populations(clean)
+    pop = F.col("population")
+    return report.join(pops, "state").select(
+        "state",
+        "date",
+        "population",
+        F.when(pop != 0, F.col("new_cases") * F.lit(100000) / pop).alias("new_cases_per_100k"),
+        F.when(pop != 0, F.col("new_deaths") * F.lit(100000) / pop).alias("new_deaths_per_100k"),
+    )

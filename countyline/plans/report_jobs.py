@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from countyline.operators import audit, history, quality, reports, revisions
 from countyline.operators import star as star_ops
 from countyline.plans import reference_sql as sql
-from countyline.plans.model import clean_lake, star_of, typed_feed
+from countyline.operators.feed import annotate_feed, rejected_rows
+from countyline.plans.model import build_star, clean_lake, star_of, typed_feed
 from countyline.sources import tables
 
 
@@ -361,3 +362,64 @@ STABLE_LOCATION_KEYS_SQL = sql.with_ctes(
        FROM (SELECT state, county, fips_code, total_population, min(date) AS first_date
              FROM clean GROUP BY 1, 2, 3, 4)""",
 )
+
+
+def state_per_capita_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """State report per 100,000 residents."""
+    clean = clean_lake(spark, folder)
+    star = build_star(clean)
+    report = star_ops.state_daily_report(star.fact, star.locations, star.dates)
+    return reports.state_per_capita_daily(report, clean)
+
+
+STATE_PER_CAPITA_DAILY_SQL = sql.with_ctes(
+    sql.STAR_CTE,
+    """, latest AS (
+         SELECT state, county, fips_code,
+                arg_max(total_population, (date, total_population)) AS population
+         FROM clean GROUP BY 1, 2, 3),
+       pops AS (SELECT state, sum(population) AS population FROM latest GROUP BY state)
+       SELECT r.state, r.date, p.population,
+              CASE WHEN p.population <> 0 THEN r.new_cases * 100000 / p.population END AS new_cases_per_100k,
+              CASE WHEN p.population <> 0 THEN r.new_deaths * 100000 / p.population END AS new_deaths_per_100k
+       FROM report r JOIN pops p USING (state)""",
+)
+
+
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected landed rows per landing day and failing column."""
+    return audit.quarantine_summary(rejected_rows(annotate_feed(tables.case_feed(spark, folder))))
+
+
+QUARANTINE_SUMMARY_SQL = sql.with_ctes(
+    sql.ANNOTATED_FEED_CTE,
+    """, per_column AS (
+         SELECT CAST(landed_at AS DATE) AS landing_day, unnest([
+           CASE WHEN t_date IS NULL THEN 'date' END,
+           CASE WHEN x_fips_code IS NOT NULL AND t_fips_code IS NULL THEN 'fips_code' END,
+           CASE WHEN x_total_population IS NOT NULL AND t_total_population IS NULL THEN 'total_population' END,
+           CASE WHEN x_cumulative_cases IS NOT NULL AND t_cumulative_cases IS NULL THEN 'cumulative_cases' END,
+           CASE WHEN x_cumulative_deaths IS NOT NULL AND t_cumulative_deaths IS NULL THEN 'cumulative_deaths' END,
+           CASE WHEN x_new_cases IS NOT NULL AND t_new_cases IS NULL THEN 'new_cases' END,
+           CASE WHEN x_new_deaths IS NOT NULL AND t_new_deaths IS NULL THEN 'new_deaths' END]) AS col
+         FROM flagged WHERE NOT accepted)
+       SELECT landing_day, col AS column, count(*) AS rejected_rows
+       FROM per_column WHERE col IS NOT NULL GROUP BY 1, 2""",
+)
+
+
+def location_reporting_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per uid: report span, report days, coverage and the median gap between reports."""
+    return audit.location_reporting_profile(typed_feed(spark, folder))
+
+
+LOCATION_REPORTING_PROFILE_SQL = sql.with_ctes(
+    sql.TYPED_FEED_CTE,
+    """, days AS (SELECT DISTINCT uid, date FROM typed),
+       gaps AS (SELECT uid, date, date_diff('day', lag(date) OVER (PARTITION BY uid ORDER BY date), date) AS gap
+                FROM days)
+       SELECT uid, min(date) AS first_date, max(date) AS last_date, count(*) AS reports,
+              count(*) / (date_diff('day', min(date), max(date)) + 1) AS coverage,
+              median(gap) AS median_gap_days
+       FROM gaps GROUP BY uid""",
+)
