@@ -18,8 +18,10 @@ def _sums(*names: str) -> list:
     return [F.sum(n).alias(n) for n in names]
 
 
-def daily_totals(report: DataFrame) -> DataFrame:
-    """New cases and new deaths per day over all states."""
+def daily_totals(report: DataFrame, states: list[str] | None = None) -> DataFrame:
+    """New cases and new deaths per day over all states, or over ``states`` when given."""
+    if states is not None:
+        report = report.where(F.col("state").isin(list(states)))
     return report.groupBy("date").agg(*_sums("new_cases", "new_deaths"))
 
 

@@ -7,14 +7,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings a deployment should give the session.  AQE re-plans joins and shuffle sizes at
-# run time; aggregate pushdown lets the lake's latest day come from Parquet footers instead of
-# a column scan; the Parquet V1 path keeps partition pruning for the date-partitioned lake.
+# run time and splits skewed join partitions; the time zone keeps landing days stable.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.parquet.aggregatePushdown": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.session.timeZone": "UTC",
 }
 

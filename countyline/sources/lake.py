@@ -19,7 +19,13 @@ from countyline.schemas import CALENDAR_COLUMNS, FEED_COLUMNS, LAKE_COLUMNS, LAK
 
 
 def _rebalanced(rows: DataFrame, columns: list[str]) -> DataFrame:
-    return rows.hint("rebalance", *columns)
+    """Rows rebalanced on the folder columns and sorted by place inside each file.
+
+    The writer sorts by the folder columns anyway; adding state and county to that sort
+    costs nothing extra and gives each Parquet row group tight state ranges, so readers
+    filtering on a state skip most of a day's file.
+    """
+    return rows.hint("rebalance", *columns).sortWithinPartitions(*columns, "state", "county")
 
 
 def append_partitioned(rows: DataFrame, root: str, by: list[str] = CALENDAR_COLUMNS) -> None:
@@ -67,9 +73,18 @@ def read_lake(
 
 
 def lake_mark(spark: SparkSession, root: str) -> dt.date | None:
-    """The lake's latest observation day, from its rows; None for a lake with no rows."""
+    """The lake's latest observation day, from its rows; None for a lake with no rows.
+
+    Rows are stored under the folder of their own date, so the newest day folder holds the
+    latest rows.  That folder is found from the partition columns alone (no data column is
+    read), and only its rows are then read for their greatest date.
+    """
     try:
-        return read_lake(spark, root).agg(F.max("date")).first()[0]
+        lake = spark.read.schema(LAKE_SCHEMA).option("basePath", root).parquet(root)
+        newest = lake.agg(F.max(F.make_date("year", "month", "day"))).first()[0]
+        if newest is None:
+            return None
+        return read_lake(spark, root, start=newest, end=newest).agg(F.max("date")).first()[0]
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return None
