@@ -58,14 +58,14 @@ def dense_keys(
         return df.withColumn(key, F.row_number().over(Window.orderBy(*order)).cast("int"))
     rest = order[len(split) :]
     within = Window.partitionBy(*split).orderBy(*rest) if rest else Window.partitionBy(*split).orderBy(*split)
-    numbered = df.withColumn("_n", F.row_number().over(within))
-    sizes = df.groupBy(*split).agg(F.count(F.lit(1)).alias("_size"))
+    numbered = df.withColumn("_dense_n", F.row_number().over(within))
+    sizes = df.groupBy(*split).agg(F.count(F.lit(1)).alias("_dense_size"))
     earlier = Window.orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*split, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    offsets = sizes.select(*split, F.coalesce(F.sum("_dense_size").over(earlier), F.lit(0)).alias("_dense_offset"))
     return (
         numbered.join(offsets, split)
-        .withColumn(key, (F.col("_offset") + F.col("_n")).cast("int"))
-        .drop("_n", "_offset")
+        .withColumn(key, (F.col("_dense_offset") + F.col("_dense_n")).cast("int"))
+        .drop("_dense_n", "_dense_offset")
     )
 
 
