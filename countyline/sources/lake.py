@@ -10,12 +10,24 @@ matching folders are listed and read.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countyline.schemas import CALENDAR_COLUMNS, FEED_COLUMNS, LAKE_COLUMNS, LAKE_SCHEMA
+from pyspark.sql.types import (
+    ArrayType,
+    DateType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+from countyline.schemas import CALENDAR_COLUMNS, FEED_COLUMNS, FEED_TEXT_SCHEMA, LAKE_COLUMNS, LAKE_SCHEMA
 
 
 def _rebalanced(rows: DataFrame, columns: list[str]) -> DataFrame:
@@ -91,25 +103,64 @@ def lake_mark(spark: SparkSession, root: str) -> dt.date | None:
         raise
 
 
+# Quarantined rows: the landed text, the failing columns, the landing day and its month.
+QUARANTINE_SCHEMA = StructType(
+    [
+        *FEED_TEXT_SCHEMA.fields,
+        StructField("delivery_id", LongType()),
+        StructField("landed_at", TimestampNTZType()),
+        StructField("failed", ArrayType(StringType())),
+        StructField("landing_day", DateType()),
+        StructField("year", IntegerType()),
+        StructField("month", IntegerType()),
+    ]
+)
+
+
 def write_quarantine(rejects: DataFrame, root: str) -> None:
-    """Keep rejected rows with their original text, one folder per landing day.
+    """Keep rejected rows with their original text, in one folder per landing month.
 
-    A rerun of a landing day replaces that day's folder, so the quarantine never doubles.
+    Rejects are few, so month folders keep file counts low.  A write replaces the rejects of
+    the landing days it carries and keeps those of other days in the same months, so a rerun
+    of a landing day never doubles its rejects.  When months already hold rejects, the merged
+    months are staged first (a table cannot be overwritten by a job that reads it) and then
+    replace exactly those month folders.
     """
+    spark = rejects.sparkSession
+    day = F.to_date("landed_at")
+    batch = rejects.select(*FEED_COLUMNS, "failed").withColumns(
+        {"landing_day": day, "year": F.year(day), "month": F.month(day)}
+    )
+    try:
+        stored = spark.read.schema(QUARANTINE_SCHEMA).parquet(root)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        stored = None
+    if stored is None:
+        _write_quarantine_months(batch, root)
+        return
+    months = batch.select("year", "month").distinct()
+    days = batch.select("landing_day").distinct()
+    kept = stored.join(months, ["year", "month"], "left_semi").join(days, "landing_day", "left_anti")
+    staged = f"{root.rstrip('/')}_staged/{uuid.uuid4().hex[:12]}"
+    kept.select(*batch.columns).unionByName(batch).write.mode("errorifexists").parquet(staged)
+    _write_quarantine_months(spark.read.schema(QUARANTINE_SCHEMA).parquet(staged), root)
+
+
+def _write_quarantine_months(rows: DataFrame, root: str) -> None:
     (
-        rejects.select(*FEED_COLUMNS, "failed")
-        .withColumn("landing_day", F.to_date("landed_at"))
-        .hint("rebalance", "landing_day")
+        rows.hint("rebalance", "year", "month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("landing_day")
+        .partitionBy("year", "month")
         .parquet(root)
     )
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """The quarantined rows, with their landing day."""
-    return spark.read.parquet(root)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(root).drop("year", "month")
 
 
 def write_by_month(lake: DataFrame, root: str) -> None:
