@@ -129,6 +129,10 @@ class Warehouse:
         self._pending[table] = [*base, folder]
         return folder
 
+    def compact(self, table: str) -> str:
+        """Rewrite a table made of many appended folders as one new version."""
+        return self.write(table, self.read(table))
+
     def clear(self, table: str) -> str:
         """A new, empty version of ``table``."""
         empty = self.spark.createDataFrame([], TABLES[table])

@@ -112,6 +112,9 @@ def read_latest_table(spark: SparkSession, table_root: str) -> DataFrame:
     return spark.read.schema(TYPED_SCHEMA).parquet(table_root).select(*TYPED_SCHEMA.fieldNames())
 
 
+_TOTALS_SCHEMA = "state string, date date, new_cases double, new_deaths double"
+
+
 def stream_latest(
     spark: SparkSession,
     landed: DataFrame,
@@ -122,8 +125,8 @@ def stream_latest(
     """Upsert streamed rows into a table keyed by (uid, date), partitioned by date.
 
     A batch reduces its rows to one winner per key, reads the stored rows of only the dates it
-    touches (a semi join, so partitions are pruned), keeps the winner of stored and new, and
-    replaces those date folders.  Taking the winner is idempotent, so a replayed batch writes
+    touches (a filter on the date folders), keeps the winner of stored and new, and replaces
+    those date folders.  Taking the winner is idempotent, so a replayed batch writes
     the same rows.  With ``totals_root`` the state-by-day totals of the touched dates are
     recomputed from the stored versions and replaced too, so a revision replaces the old
     version's contribution instead of adding to it.
@@ -132,9 +135,13 @@ def stream_latest(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         winners = winning_version(typed_rows(annotate_feed(batch)))
-        touched = winners.select("date").distinct()
+        # The dates a batch touches are bounded by the calendar; listing them lets the reads
+        # below prune the date folders statically.
+        touched = [r[0] for r in winners.select("date").distinct().collect()]
+        if not touched:
+            return
         try:
-            stored = read_latest_table(spark, table_root).join(touched, "date", "left_semi")
+            stored = read_latest_table(spark, table_root).where(F.col("date").isin(touched))
             merged = winning_version(stored.unionByName(winners))
         except Exception as err:
             if "PATH_NOT_FOUND" not in str(err):
@@ -145,16 +152,10 @@ def stream_latest(
         _overwrite_folder(merged, staged)
         _overwrite_partitions(spark.read.schema(TYPED_SCHEMA).parquet(staged), table_root, ["date"])
         if totals_root is not None:
-            dates = spark.read.schema(TYPED_SCHEMA).parquet(staged).select("date").distinct()
-            current = read_latest_table(spark, table_root).join(dates, "date", "left_semi")
+            current = read_latest_table(spark, table_root).where(F.col("date").isin(touched))
             # A placeholder row per touched date (NULL state, never a real total) makes the
             # overwrite replace a date whose versions are no longer clean with nothing.
-            placeholders = dates.select(
-                F.lit(None).cast("string").alias("state"),
-                "date",
-                F.lit(None).cast("double").alias("new_cases"),
-                F.lit(None).cast("double").alias("new_deaths"),
-            )
+            placeholders = spark.createDataFrame([(None, d, None, None) for d in touched], _TOTALS_SCHEMA)
             totals = restated_state_report(current).unionByName(placeholders)
             _overwrite_partitions(totals, totals_root, ["date"])
 
