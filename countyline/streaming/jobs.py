@@ -107,9 +107,16 @@ def stream_ingest(
 # -- latest revisions and totals -------------------------------------------------------------
 
 
+_MONTH = ["year", "month"]
+
+
+def _with_month(df: DataFrame) -> DataFrame:
+    return df.withColumns({"year": F.year("date"), "month": F.month("date")})
+
+
 def read_latest_table(spark: SparkSession, table_root: str) -> DataFrame:
     """The latest-version table, one row per (uid, date)."""
-    return spark.read.schema(TYPED_SCHEMA).parquet(table_root).select(*TYPED_SCHEMA.fieldNames())
+    return spark.read.parquet(table_root).select(*TYPED_SCHEMA.fieldNames())
 
 
 _TOTALS_SCHEMA = "state string, date date, new_cases double, new_deaths double"
@@ -122,26 +129,30 @@ def stream_latest(
     checkpoint: str,
     totals_root: str | None = None,
 ) -> StreamingQuery:
-    """Upsert streamed rows into a table keyed by (uid, date), partitioned by date.
+    """Upsert streamed rows into a table keyed by (uid, date), kept in month folders.
 
-    A batch reduces its rows to one winner per key, reads the stored rows of only the dates it
-    touches (a filter on the date folders), keeps the winner of stored and new, and replaces
-    those date folders.  Taking the winner is idempotent, so a replayed batch writes
-    the same rows.  With ``totals_root`` the state-by-day totals of the touched dates are
+    A batch reduces its rows to one winner per key, reads the stored rows of only the months
+    it touches (a filter on the month folders), keeps the winner of stored and new, and
+    replaces those month folders.  Taking the winner is idempotent, so a replayed batch writes
+    the same rows.  With ``totals_root`` the state-by-day totals of the touched months are
     recomputed from the stored versions and replaced too, so a revision replaces the old
-    version's contribution instead of adding to it.
+    version's contribution instead of adding to it.  A daily batch touches the current month
+    and, through late rows, one or two before it.
     """
     staging_root = f"{table_root.rstrip('/')}_staging"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         winners = winning_version(typed_rows(annotate_feed(batch)))
-        # The dates a batch touches are bounded by the calendar; listing them lets the reads
-        # below prune the date folders statically.
-        touched = [r[0] for r in winners.select("date").distinct().collect()]
+        # The months a batch touches are few; listing them lets the reads below prune the
+        # month folders statically.
+        touched = [(r[0], r[1]) for r in _with_month(winners).select(*_MONTH).distinct().collect()]
         if not touched:
             return
+        in_touched = F.lit(False)
+        for y, m in touched:
+            in_touched = in_touched | ((F.col("year") == y) & (F.col("month") == m))
         try:
-            stored = read_latest_table(spark, table_root).where(F.col("date").isin(touched))
+            stored = spark.read.parquet(table_root).where(in_touched).select(*TYPED_SCHEMA.fieldNames())
             merged = winning_version(stored.unionByName(winners))
         except Exception as err:
             if "PATH_NOT_FOUND" not in str(err):
@@ -149,22 +160,25 @@ def stream_latest(
             merged = winners
         # A table cannot be overwritten by a job that reads it: stage the merge first.
         staged = f"{staging_root}/batch={batch_id}"
-        _overwrite_folder(merged, staged)
-        _overwrite_partitions(spark.read.schema(TYPED_SCHEMA).parquet(staged), table_root, ["date"])
+        _overwrite_folder(_with_month(merged), staged)
+        _overwrite_partitions(spark.read.parquet(staged), table_root, _MONTH)
         if totals_root is not None:
-            current = read_latest_table(spark, table_root).where(F.col("date").isin(touched))
-            # A placeholder row per touched date (NULL state, never a real total) makes the
-            # overwrite replace a date whose versions are no longer clean with nothing.
-            placeholders = spark.createDataFrame([(None, d, None, None) for d in touched], _TOTALS_SCHEMA)
-            totals = restated_state_report(current).unionByName(placeholders)
-            _overwrite_partitions(totals, totals_root, ["date"])
+            current = spark.read.parquet(table_root).where(in_touched).select(*TYPED_SCHEMA.fieldNames())
+            totals = _with_month(restated_state_report(current))
+            # A placeholder row per touched month (NULL state, never a real total) makes the
+            # overwrite empty a month whose versions are no longer clean.
+            placeholders = spark.createDataFrame(
+                [(None, None, None, None, y, m) for y, m in touched],
+                _TOTALS_SCHEMA + ", year int, month int",
+            )
+            _overwrite_partitions(totals.unionByName(placeholders), totals_root, _MONTH)
 
     return _start(landed, process, checkpoint)
 
 
 def read_totals_table(spark: SparkSession, totals_root: str) -> DataFrame:
     """State-by-day totals kept by ``stream_latest``."""
-    totals = spark.read.parquet(totals_root).where(F.col("state").isNotNull())
+    totals = spark.read.parquet(totals_root).where(F.col("state").isNotNull() & F.col("date").isNotNull())
     return totals.select("state", "date", "new_cases", "new_deaths")
 
 
