@@ -100,6 +100,15 @@ class Warehouse:
         """The table's rows as this run sees them."""
         return self.spark.read.schema(TABLES[table]).parquet(*self.paths(table))
 
+    def register_views(self) -> list[str]:
+        """Expose each table's committed rows to SQL as a temporary view ``<ns>_<table>``."""
+        names = []
+        for table in self.current():
+            view = table.replace(".", "_")
+            self.read(table).createOrReplaceTempView(view)
+            names.append(view)
+        return names
+
     # -- writing ---------------------------------------------------------------------------
 
     def create_if_absent(self) -> None:
@@ -122,8 +131,14 @@ class Warehouse:
         self._pending[table] = [folder]
         return folder
 
-    def append(self, table: str, rows: DataFrame) -> str:
-        """Add ``rows`` to ``table`` in a new folder; existing folders are not touched."""
+    def append(self, table: str, rows: DataFrame, by_position: bool = False) -> str:
+        """Add ``rows`` to ``table`` in a new folder; existing folders are not touched.
+
+        With ``by_position`` the columns of ``rows`` are taken in order, whatever their names
+        (an insert of a query result such as ``total_new_cases`` into ``new_cases``).
+        """
+        if by_position:
+            rows = rows.toDF(*TABLES[table].fieldNames())
         base = self.paths(table)
         folder = self._write_folder(table, rows)
         self._pending[table] = [*base, folder]

@@ -92,3 +92,17 @@ def test_publish_refuses_missing_values(spark):
         wh_plan.publish_fact(spark, wh, exports)
     wh.discard()
     assert wh.read("dw.daily_fact").count() == 0
+
+
+def test_append_by_position_and_sql_views(spark):
+    wh = Warehouse(spark, fresh_path(spark, "warehouse"))
+    wh.create_if_absent()
+    totals = spark.createDataFrame(
+        [("S", dt.date(2022, 1, 1), 3.0, 1.0)],
+        "state string, date date, total_new_cases double, total_new_deaths double",
+    )
+    wh.append("report.state_daily_new", totals, by_position=True)
+    wh.commit(None)
+    assert "report_state_daily_new" in wh.register_views()
+    got = spark.sql("SELECT state, new_cases, new_deaths FROM report_state_daily_new").collect()
+    assert [tuple(r) for r in got] == [("S", 3.0, 1.0)]
