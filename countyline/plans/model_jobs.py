@@ -40,6 +40,18 @@ def feed_projection(spark: SparkSession, folder: str) -> DataFrame:
     return feed_ops.project_feed(tables.case_feed(spark, folder))
 
 
+FEED_PROJECTION_SQL = """
+WITH days AS (
+  SELECT *, CASE WHEN regexp_full_match(NULLIF(trim(date, ' ' || chr(9) || chr(13) || chr(10)), ''),
+                                        '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                 THEN TRY_CAST(trim(date, ' ' || chr(9) || chr(13) || chr(10)) AS DATE) END AS d
+  FROM case_feed)
+SELECT location_name AS county, fips_code, state, date, total_population, cumulative_cases,
+       cumulative_deaths, new_cases, new_deaths, CAST(year(d) AS INTEGER) AS year,
+       CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day
+FROM days"""
+
+
 def feed_reject_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each rejected landed row with the columns that failed to parse."""
     return feed_ops.reject_report(tables.case_feed(spark, folder))
@@ -108,6 +120,26 @@ def not_null_violations(spark: SparkSession, folder: str) -> DataFrame:
     return quality.not_null_violations(daily_lake(spark, folder))
 
 
+NOT_NULL_VIOLATIONS_SQL = sql.with_ctes(
+    sql.LAKE_CTE,
+    """SELECT * FROM (
+         SELECT county, fips_code, state, date, total_population, cumulative_cases,
+                cumulative_deaths, new_cases, new_deaths, list_filter([
+           CASE WHEN county IS NULL THEN 'county' END,
+           CASE WHEN fips_code IS NULL THEN 'fips_code' END,
+           CASE WHEN state IS NULL THEN 'state' END,
+           CASE WHEN date IS NULL THEN 'date' END,
+           CASE WHEN total_population IS NULL OR isnan(total_population) THEN 'total_population' END,
+           CASE WHEN cumulative_cases IS NULL OR isnan(cumulative_cases) THEN 'cumulative_cases' END,
+           CASE WHEN cumulative_deaths IS NULL OR isnan(cumulative_deaths) THEN 'cumulative_deaths' END,
+           CASE WHEN new_cases IS NULL OR isnan(new_cases) THEN 'new_cases' END,
+           CASE WHEN new_deaths IS NULL OR isnan(new_deaths) THEN 'new_deaths' END],
+           lambda x: x IS NOT NULL) AS violations
+         FROM lake)
+       WHERE len(violations) > 0""",
+)
+
+
 def distinct_locations(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct (county, fips_code, state, total_population) among clean rows."""
     return star_ops.distinct_locations(clean_lake(spark, folder))
