@@ -16,11 +16,14 @@ def location_population_history(clean: DataFrame) -> DataFrame:
     """Population validity periods per place (state, county, fips_code).
 
     Rows are ordered by date, then population; a period is a maximal run of equal population.
-    Gaps and islands: a change flag, a running sum of flags as period number, one aggregate
-    per period, then the next period's start closes each period.  Windows are per place.
+    Repeated (date, population) rows sit next to each other in that order and never start a
+    period, so they are reduced first: a place's window then holds at most a few rows per
+    day, however many copies were landed.  Gaps and islands: a change flag, a running sum of
+    flags as period number, one aggregate per period, then the next period's start closes
+    each period.
     """
     order = Window.partitionBy(*PLACE_COLUMNS).orderBy("date", "total_population")
-    flagged = clean.select(*PLACE_COLUMNS, "date", "total_population").withColumn(
+    flagged = clean.select(*PLACE_COLUMNS, "date", "total_population").distinct().withColumn(
         "_change",
         F.when(F.lag("total_population").over(order) == F.col("total_population"), 0).otherwise(1),
     )
