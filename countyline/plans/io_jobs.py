@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from countyline.operators.feed import type_feed
 from countyline.operators.revisions import latest_revision_snapshot
 from countyline.plans import ingest as ingest_plan
-from countyline.plans import reference_sql as sql
+from countyline.plans import statements as sql
 from countyline.plans import warehouse as wh_plan
 from countyline.schemas import DAILY_FACT_SCHEMA
 from countyline.session import fresh_path

@@ -13,7 +13,7 @@ from countyline.operators import feed as feed_ops
 from countyline.operators import ingest as ingest_ops
 from countyline.operators import quality
 from countyline.operators import star as star_ops
-from countyline.plans import reference_sql as sql
+from countyline.plans import statements as sql
 from countyline.plans.ingest import stage_batch
 from countyline.plans.model import clean_lake, daily_lake, star_of, typed_feed
 from countyline.sources import tables

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from countyline.operators import audit, history, quality, reports, revisions
 from countyline.operators import star as star_ops
-from countyline.plans import reference_sql as sql
+from countyline.plans import statements as sql
 from countyline.operators.feed import annotate_feed, rejected_rows
 from countyline.plans.model import build_star, clean_lake, star_of, typed_feed
 from countyline.sources import tables
