@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from countyline.operators import approx, identity, series, signals
 from countyline.operators import star as star_ops
 from countyline.operators.revisions import latest_revision_snapshot
+from countyline.plans import statements as sql
 from countyline.plans.model import clean_lake, star_of, typed_feed
 
 
@@ -49,6 +50,29 @@ def weekly_report_disaggregation(spark: SparkSession, folder: str) -> DataFrame:
     return series.split_multi_day_reports(_clean_latest(spark, folder))
 
 
+WEEKLY_REPORT_DISAGGREGATION_SQL = sql.with_ctes(
+    sql.TYPED_FEED_CTE + sql.SNAPSHOT_BLOCK,
+    """, clean AS (
+         SELECT * FROM snapshot
+         WHERE county IS NOT NULL AND fips_code IS NOT NULL AND state IS NOT NULL
+           AND total_population IS NOT NULL AND NOT isnan(total_population)
+           AND cumulative_cases IS NOT NULL AND NOT isnan(cumulative_cases)
+           AND cumulative_deaths IS NOT NULL AND NOT isnan(cumulative_deaths)
+           AND new_cases IS NOT NULL AND NOT isnan(new_cases)
+           AND new_deaths IS NOT NULL AND NOT isnan(new_deaths)),
+       reports AS (
+         SELECT uid, state, county, fips_code, date, new_cases, new_deaths,
+                CAST(coalesce(date_diff('day', lag(date) OVER (PARTITION BY uid ORDER BY date), date), 1)
+                     AS INTEGER) AS g
+         FROM clean)
+       SELECT uid, state, county, fips_code, CAST(date - CAST(g - i AS INTEGER) AS DATE) AS date, date AS report_date,
+              g AS covered_days,
+              floor(new_cases * i / g) - floor(new_cases * (i - 1) / g) AS new_cases,
+              floor(new_deaths * i / g) - floor(new_deaths * (i - 1) / g) AS new_deaths
+       FROM reports, LATERAL (SELECT unnest(range(1, g + 1)) AS i)""",
+)
+
+
 def backlog_spread(spark: SparkSession, folder: str) -> DataFrame:
     """A non-negative daily series per location with dumps and corrections spread back."""
     daily = series.split_multi_day_reports(_clean_latest(spark, folder))

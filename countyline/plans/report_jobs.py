@@ -311,6 +311,36 @@ def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return audit.duplicate_deliveries(tables.feed_deliveries(spark, folder), tables.case_feed(spark, folder))
 
 
+DUPLICATE_DELIVERIES_SQL = sql.with_ctes(
+    _FILES_CTE,
+    """, good AS (SELECT file_group, file_date, delivery_id FROM files
+                  WHERE http_status = 200 AND file_date IS NOT NULL),
+       copies AS (SELECT file_group, file_date, count(*) AS deliveries,
+                         min(delivery_id) AS first_delivery_id
+                  FROM good GROUP BY 1, 2 HAVING count(*) > 1),
+       contents AS (
+         SELECT g.file_group, g.file_date, g.delivery_id,
+                coalesce(list(struct_pack(uid := c.uid, location_type := c.location_type,
+                                          location_name := c.location_name, fips_code := c.fips_code,
+                                          state := c.state, date := c.date,
+                                          total_population := c.total_population,
+                                          cumulative_cases := c.cumulative_cases,
+                                          cumulative_deaths := c.cumulative_deaths,
+                                          new_cases := c.new_cases, new_deaths := c.new_deaths)
+                              ORDER BY c.uid, c.location_type, c.location_name, c.fips_code, c.state,
+                                       c.date, c.total_population, c.cumulative_cases,
+                                       c.cumulative_deaths, c.new_cases, c.new_deaths)
+                         FILTER (WHERE c.delivery_id IS NOT NULL), []) AS rows
+         FROM good g JOIN copies USING (file_group, file_date)
+         LEFT JOIN case_feed c ON c.delivery_id = g.delivery_id
+         GROUP BY 1, 2, 3)
+       SELECT c.file_group, c.file_date, c.deliveries, c.first_delivery_id,
+              (SELECT count(DISTINCT rows) FROM contents x
+               WHERE x.file_group = c.file_group AND x.file_date = c.file_date) = 1 AS identical
+       FROM copies c""",
+)
+
+
 def duplicate_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Landed rows that occur more than once in every column."""
     return audit.duplicate_feed_rows(tables.case_feed(spark, folder))

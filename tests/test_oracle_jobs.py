@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from countyline.plans import io_jobs, model_jobs, report_jobs
+from countyline.plans import analysis_jobs, io_jobs, model_jobs, report_jobs
 from tests.conftest import as_bag, run_sql
 
 
@@ -19,7 +19,12 @@ def _jobs_with_sql(module):
     return out
 
 
-CASES = _jobs_with_sql(model_jobs) + _jobs_with_sql(report_jobs) + _jobs_with_sql(io_jobs)
+CASES = [
+    *_jobs_with_sql(model_jobs),
+    *_jobs_with_sql(report_jobs),
+    *_jobs_with_sql(io_jobs),
+    *_jobs_with_sql(analysis_jobs),
+]
 
 
 @pytest.mark.parametrize("module,job", CASES)
