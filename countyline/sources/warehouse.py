@@ -59,6 +59,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._pending: dict[str, list[str]] = {}
+        self._newest: tuple[int, dict[str, list[str]], dt.date | None] | None = None
 
     # -- reading ---------------------------------------------------------------------------
 
@@ -71,6 +72,12 @@ class Warehouse:
             raise
 
     def _latest(self) -> tuple[int, dict[str, list[str]], dt.date | None]:
+        """The newest commit, read once and then kept (this object is the only writer)."""
+        if self._newest is None:
+            self._newest = self._read_latest()
+        return self._newest
+
+    def _read_latest(self) -> tuple[int, dict[str, list[str]], dt.date | None]:
         commits = self._commits()
         if commits is None:
             return -1, {}, None
@@ -170,6 +177,7 @@ class Warehouse:
             .parquet(f"{self.root}/_commits/commit={number}")
         )
         self._pending.clear()
+        self._newest = (number, {t: list(p) for t, p in tables.items()}, lake_mark)
         return number
 
     def discard(self) -> None:
