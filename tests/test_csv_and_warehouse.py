@@ -106,3 +106,12 @@ def test_append_by_position_and_sql_views(spark):
     assert "report_state_daily_new" in wh.register_views()
     got = spark.sql("SELECT state, new_cases, new_deaths FROM report_state_daily_new").collect()
     assert [tuple(r) for r in got] == [("S", 3.0, 1.0)]
+
+
+def test_landed_csv_files_carry_landing_columns(spark):
+    root = fresh_path(spark, "csv")
+    # A made-up landed file.
+    _write_text(spark, f"{root}/a", ",".join(FEED_TEXT_COLUMNS) + "\nu1,county,A,01001,N,2022-01-01,5000,1,0,1,0")
+    rows = read_feed_csv(spark, root, landing_columns=True).collect()
+    assert rows[0]["delivery_id"] is not None and rows[0]["landed_at"] is not None
+    assert read_feed_csv(spark, root, landing_columns=True).schema["landed_at"].dataType.simpleString() == "timestamp_ntz"
