@@ -18,12 +18,19 @@ from countyline.operators.revisions import restated_state_report, winning_versio
 from countyline.schemas import CALENDAR_COLUMNS, LAKE_COLUMNS, LAKE_SCHEMA, TYPED_SCHEMA
 
 
-def _start(stream: DataFrame, process, checkpoint: str, output_mode: str = "append") -> StreamingQuery:
+# Default trigger: process everything landed so far, then stop (a scheduled catch-up run).
+# A continuous deployment passes e.g. {"processingTime": "5 minutes"} instead.
+CATCH_UP = {"availableNow": True}
+
+
+def _start(
+    stream: DataFrame, process, checkpoint: str, output_mode: str = "append", trigger: dict | None = None
+) -> StreamingQuery:
     return (
         stream.writeStream.foreachBatch(process)
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or CATCH_UP))
         .start()
     )
 
@@ -77,6 +84,7 @@ def stream_ingest(
     quarantine_root: str,
     checkpoint: str,
     slack_days: int = 2,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Append streamed rows to the lake, partitioned by year, month and day.
 
@@ -101,7 +109,7 @@ def stream_ingest(
         _overwrite_folder(kept.hint("rebalance", *CALENDAR_COLUMNS), f"{lake_root}/batch={batch_id}", CALENDAR_COLUMNS)
         _overwrite_folder(typed.agg(F.max("date").alias("seen")), f"{seen_root}/batch={batch_id}")
 
-    return _start(landed, process, checkpoint)
+    return _start(landed, process, checkpoint, trigger=trigger)
 
 
 # -- latest revisions and totals -------------------------------------------------------------
@@ -128,6 +136,7 @@ def stream_latest(
     table_root: str,
     checkpoint: str,
     totals_root: str | None = None,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Upsert streamed rows into a table keyed by (uid, date), kept in month folders.
 
@@ -173,7 +182,7 @@ def stream_latest(
             )
             _overwrite_partitions(totals.unionByName(placeholders), totals_root, _MONTH)
 
-    return _start(landed, process, checkpoint)
+    return _start(landed, process, checkpoint, trigger=trigger)
 
 
 def read_totals_table(spark: SparkSession, totals_root: str) -> DataFrame:
@@ -192,6 +201,7 @@ def stream_delivery_lag(
     checkpoint: str,
     late_after_days: int = 2,
     stale_after_days: int = 30,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Per landing day: rows, late rows, greatest lag and stale rows, kept current.
 
@@ -224,7 +234,7 @@ def stream_delivery_lag(
     def process(batch: DataFrame, batch_id: int) -> None:
         _overwrite_partitions(batch, table_root, ["landing_day"])
 
-    return _start(counts, process, checkpoint, output_mode="update")
+    return _start(counts, process, checkpoint, output_mode="update", trigger=trigger)
 
 
 def read_lag_table(spark: SparkSession, table_root: str) -> DataFrame:

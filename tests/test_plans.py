@@ -57,3 +57,10 @@ def test_stable_keys_extend_like_a_rebuild(spark, small_tables):
     added = extend_stable_location_dim(first, clean)
     rebuilt = stable_location_dim(clean)
     assert as_bag(first.unionByName(added).collect()) == as_bag(rebuilt.collect())
+
+
+def test_state_sums_combine_before_their_shuffle(spark, small_tables):
+    # A state holding a large share of rows sends partial sums, not rows, through the shuffle.
+    plan = _final_plan(model_jobs.state_daily_report(spark, small_tables))
+    shuffle = plan.index("Exchange hashpartitioning(state")
+    assert "partial_sum(new_cases" in plan[shuffle:]
