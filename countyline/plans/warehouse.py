@@ -10,9 +10,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from countyline.operators import merge
+from countyline.operators.history import extend_stable_location_dim, stable_location_dim
 from countyline.operators.quality import not_null_violations
 from countyline.operators.star import clean_rows, key_violations, state_daily_report
 from countyline.plans.ingest import ingest
@@ -24,6 +27,8 @@ from countyline.schemas import (
     DATE_DIM_SCHEMA,
     LOCATION_DIM_COLUMNS,
     LOCATION_DIM_SCHEMA,
+    LOCATION_NATURAL_KEY,
+    MEASURES,
 )
 from countyline.sources.feed_csv import read_typed_csv, write_csv
 from countyline.sources.lake import lake_mark, read_lake
@@ -154,3 +159,46 @@ def refresh_warehouse(
     wh.commit(mark)
     return wh
 
+
+
+def extend_stable_star(spark: SparkSession, lake: DataFrame, root: str) -> None:
+    """Extend an append-only star keyed by location keys that never move.
+
+    New members get keys after the greatest existing one (``extend_stable_location_dim``);
+    fact rows are added only for days after the last committed day, in date folders.  The
+    committed day is written last (``_committed/run=<n>``); a run that stops before it is
+    redone from the same day, replacing the date folders it had started, so rows are neither
+    lost nor doubled.  Existing members and fact rows are never rewritten.
+    """
+    dim_path, fact_path, marks_path = (f"{root.rstrip('/')}/{n}" for n in ("location_dim", "daily_fact", "_committed"))
+    clean = clean_rows(lake)
+    try:
+        existing = spark.read.parquet(dim_path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        existing = None
+    try:
+        marks = spark.read.parquet(marks_path)
+        run, last_day = marks.agg(F.max("run"), F.max("last_day")).first()
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        run, last_day = -1, None
+    new_members = stable_location_dim(clean) if existing is None else extend_stable_location_dim(existing, clean)
+    new_members.write.mode("append").parquet(dim_path)
+    members = spark.read.parquet(dim_path)
+    rows = clean if last_day is None else clean.where(F.col("date") > F.lit(last_day))
+    fact = rows.join(members.select("location_key", *LOCATION_NATURAL_KEY), LOCATION_NATURAL_KEY).select(
+        "location_key", "date", *MEASURES
+    )
+    (
+        fact.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("date")
+        .parquet(fact_path)
+    )
+    newest = spark.read.parquet(fact_path).agg(F.max("date")).first()[0]
+    spark.createDataFrame([(run + 1, newest)], "run int, last_day date").write.mode("errorifexists").parquet(
+        f"{marks_path}/run={run + 1}"
+    )

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
+from countyline.operators.history import stable_location_dim
 from countyline.operators.star import date_dim, location_dim, state_daily_report
-from countyline.plans.model import build_star, clean_lake
+from countyline.plans.model import build_star, clean_lake, daily_lake
+from countyline.plans.warehouse import extend_stable_star
+from countyline.session import fresh_path
 from tests.conftest import as_bag
 
 
@@ -28,3 +33,16 @@ def test_fact_keeps_every_clean_row_and_report_keeps_totals(spark, odd_tables):
     fact_totals = star.fact.agg(F.sum("new_cases"), F.sum("new_deaths")).first()
     report_totals = report.agg(F.sum("new_cases"), F.sum("new_deaths")).first()
     assert tuple(fact_totals) == tuple(report_totals)
+
+
+def test_stable_star_appends_like_a_rebuild(spark, small_tables):
+    lake = daily_lake(spark, small_tables)
+    early = lake.where(F.col("date") <= F.lit(dt.date(2021, 6, 30)))
+    root = fresh_path(spark, "stable-star")
+    extend_stable_star(spark, early, root)
+    extend_stable_star(spark, lake, root)
+    extend_stable_star(spark, lake, root)  # nothing new: nothing added
+    members = spark.read.parquet(f"{root}/location_dim")
+    assert as_bag(members.collect()) == as_bag(stable_location_dim(clean_lake(spark, small_tables)).collect())
+    fact = spark.read.parquet(f"{root}/daily_fact")
+    assert fact.count() == clean_lake(spark, small_tables).count()
