@@ -115,3 +115,12 @@ def test_landed_csv_files_carry_landing_columns(spark):
     rows = read_feed_csv(spark, root, landing_columns=True).collect()
     assert rows[0]["delivery_id"] is not None and rows[0]["landed_at"] is not None
     assert read_feed_csv(spark, root, landing_columns=True).schema["landed_at"].dataType.simpleString() == "timestamp_ntz"
+
+
+def test_header_with_byte_order_mark_and_crlf(spark):
+    root = fresh_path(spark, "csv")
+    # A made-up landed file saved with a byte-order mark and Windows line ends.
+    text = "\ufeff" + ",".join(FEED_TEXT_COLUMNS) + "\r\nu7,county,A,01001,N,2022-01-01,5000,1,0,1,0\r\n"
+    _write_text(spark, f"{root}/a", text)
+    row = read_feed_csv(spark, root).collect()[0]
+    assert row["uid"] == "u7" and row["new_cases"] == "1"
