@@ -12,14 +12,25 @@ from pyspark.sql import functions as F
 from countyline.functions import names_where
 
 
-def forecast_new_cases(report: DataFrame, horizon: int = 14, history_days: int = 28) -> DataFrame:
+def forecast_new_cases(
+    report: DataFrame,
+    horizon: int = 14,
+    history_days: int = 28,
+    trend_weight: float = 0.0,
+    weekday_weight: float = 1.0,
+) -> DataFrame:
     """Per state, new cases for each of the ``horizon`` days after its last report day.
 
     Level and trend come from the last ``history_days`` days: the level is the mean of the
     last 7 days, the weekly growth is that mean over the mean of the 7 days before it
     (bounded to [0.5, 2], 1 without data), and a weekday factor is the weekday's mean over the
-    mean of the whole history window.  Forecast for day h: level * growth^(h/7) * factor.
-    Negative means are treated as zero.
+    mean of the whole history window.  Both are damped toward 1 by their weights, since a
+    state with few counties has a noisy series: growth' = 1 + trend_weight * (growth - 1),
+    factor' = 1 + weekday_weight * (factor - 1).  Forecast for day h:
+    level * growth'^(h/7) * factor'.  With both weights 0 it is the last week's mean.
+    Negative means are treated as zero.  The defaults come from held-out error over many past
+    cut-off days: the weekday pattern helps at every scale, a week-on-week trend did not, so
+    it is off unless asked for.
     """
     last = report.groupBy("state").agg(F.max("date").alias("_last"))
     recent = report.join(last, "state").withColumn("_age", F.datediff("_last", "date")).where(
@@ -36,6 +47,7 @@ def forecast_new_cases(report: DataFrame, horizon: int = 14, history_days: int =
     )
     growth = F.when(F.col("_before") > 0, F.col("_level") / F.col("_before")).otherwise(F.lit(1.0))
     growth = F.least(F.greatest(growth, F.lit(0.5)), F.lit(2.0))
+    growth = F.lit(1.0) + F.lit(trend_weight) * (growth - F.lit(1.0))
     days = stats.select(
         "state",
         "_last",
@@ -50,6 +62,7 @@ def forecast_new_cases(report: DataFrame, horizon: int = 14, history_days: int =
     factor = F.when(F.col("_mean") > 0, F.coalesce(F.col("_dow_mean"), F.col("_mean")) / F.col("_mean")).otherwise(
         F.lit(1.0)
     )
+    factor = F.lit(1.0) + F.lit(weekday_weight) * (factor - F.lit(1.0))
     value = F.col("_level") * F.pow(F.col("_growth"), F.col("horizon") / F.lit(7.0)) * factor
     return joined.select(
         "state",

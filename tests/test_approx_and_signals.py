@@ -54,20 +54,29 @@ def test_top_locations_cover_every_one_percent_share(spark, odd_tables):
         assert abs(est - exact[key]) <= 0.001 * grand
 
 
-def test_forecast_beats_flat_zero_on_held_out_days(spark, odd_tables):
+def test_forecast_beats_last_week_mean_on_held_out_days(spark, odd_tables):
     star = star_of(spark, odd_tables)
     report = state_daily_report(star.fact, star.locations, star.dates)
-    cut = report.agg(F.max("date")).first()[0] - dt.timedelta(days=14)
-    history, held_out = report.where(F.col("date") <= F.lit(cut)), report.where(F.col("date") > F.lit(cut))
-    fc = signals.forecast_new_cases(history)
-    rows = fc.join(
-        held_out.select("state", F.col("date").alias("forecast_date"), "new_cases"), ["state", "forecast_date"]
-    ).collect()
-    assert rows
-    model_error = sum(abs(r["forecast_new_cases"] - r["new_cases"]) for r in rows)
-    zero_error = sum(abs(r["new_cases"]) for r in rows)
-    assert model_error < zero_error
-    assert fc.where(F.col("forecast_new_cases") < 0).count() == 0
+    last = report.agg(F.max("date")).first()[0]
+    model_error = naive_error = 0.0
+    for back in (14, 60, 120):
+        cut = last - dt.timedelta(days=back)
+        history = report.where(F.col("date") <= F.lit(cut))
+        held_out = report.where((F.col("date") > F.lit(cut)) & (F.col("date") <= F.lit(cut + dt.timedelta(days=14))))
+        fc = signals.forecast_new_cases(history)
+        assert fc.where(F.col("forecast_new_cases") < 0).count() == 0
+        naive = history.where(F.col("date") > F.lit(cut - dt.timedelta(days=7))).groupBy("state").agg(
+            F.avg(F.greatest("new_cases", F.lit(0.0))).alias("naive")
+        )
+        rows = (
+            fc.join(held_out.select("state", F.col("date").alias("forecast_date"), "new_cases"), ["state", "forecast_date"])
+            .join(naive, "state")
+            .collect()
+        )
+        assert rows
+        model_error += sum(abs(r["forecast_new_cases"] - r["new_cases"]) for r in rows)
+        naive_error += sum(abs(r["naive"] - r["new_cases"]) for r in rows)
+    assert model_error < naive_error
 
 
 def test_anomaly_flags_follow_rules(spark):
