@@ -8,11 +8,18 @@ built-in expression writes, it runs as ``applyInPandas`` on that one series.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# The per-series functions below run in Python workers.  Shipping them by value means the
+# workers need numpy and pandas but not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def isotonic_fit(y: np.ndarray) -> np.ndarray:
     """Least-squares non-decreasing fit of ``y`` (pool adjacent violators).
