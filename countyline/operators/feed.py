@@ -60,9 +60,10 @@ def annotate_feed(feed: DataFrame) -> DataFrame:
         *[F.col(f"_x_{c}") for c in ["fips_code", *_NUMERIC]],
         *[typed[c].alias(f"t_{c}") for c in typed],
     )
-    checks = [("date", F.col("t_date").isNull())]
-    for c in ["fips_code", *_NUMERIC]:
-        checks.append((c, F.col(f"_x_{c}").isNotNull() & F.col(f"t_{c}").isNull()))
+    checks = [
+        (c, F.col("t_date").isNull() if c == "date" else F.col(f"_x_{c}").isNotNull() & F.col(f"t_{c}").isNull())
+        for c in CHECKED_COLUMNS
+    ]
     accepted = F.lit(True)
     for _, failed in checks:
         accepted = accepted & ~failed
