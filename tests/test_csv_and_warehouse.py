@@ -124,3 +124,18 @@ def test_header_with_byte_order_mark_and_crlf(spark):
     _write_text(spark, f"{root}/a", text)
     row = read_feed_csv(spark, root).collect()[0]
     assert row["uid"] == "u7" and row["new_cases"] == "1"
+
+
+def test_compact_keeps_rows_in_one_folder(spark):
+    wh = Warehouse(spark, fresh_path(spark, "warehouse"))
+    wh.create_if_absent()
+    for day in (1, 2, 3):
+        rows = spark.createDataFrame([("S", dt.date(2022, 1, day), float(day), 0.0)], "state string, date date, new_cases double, new_deaths double")
+        wh.append("report.state_daily_new", rows)
+    wh.commit(None)
+    before = as_bag(wh.read("report.state_daily_new").collect())
+    assert len(wh.paths("report.state_daily_new")) == 4  # the empty first version and three appends
+    wh.compact("report.state_daily_new")
+    wh.commit(None)
+    assert len(wh.paths("report.state_daily_new")) == 1
+    assert as_bag(wh.read("report.state_daily_new").collect()) == before
