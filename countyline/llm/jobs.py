@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countyline.llm import chats, decontaminate, line_quality, mixture, token_counts, token_files, url_rules, warc
+from countyline.llm import chats, decontaminate, jaccard_join, line_quality, mixture, token_counts, token_files, url_rules, warc
 from countyline.session import fresh_path
 from countyline.sources.tables import read_table
 
@@ -84,6 +84,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return line_quality.judge_quality(read_table(spark, folder, "documents")).drop("clean_text")
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 80 percent of their five-word shingles."""
+    return jaccard_join.link_groups(read_table(spark, folder, "documents"))
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format chats as training text and report what the text and its loss spans hold."""
     return chats.summarize_chats(chats.format_chats(turns))
