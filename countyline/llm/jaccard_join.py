@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countyline.llm.words import Words, mix, slices
@@ -115,7 +115,7 @@ def _half_shares(docs: DataFrame, parts: int, percent: int) -> DataFrame:
                 keys.append((own[: len(docs_here)], own[len(docs_here) :]))
                 owners.append(docs_here)
                 if row["ids"] is not None:
-                    yield answer(*(np.frombuffer(row[c], np.int64) for c in ("ids", "spare", "n")))
+                    yield answers(*(np.frombuffer(row[c], np.int64) for c in ("ids", "spare", "n")))
         yield from shared(keys, owners)
 
     def shared(keys: list, owners: list) -> Iterator[pa.RecordBatch]:
@@ -124,14 +124,28 @@ def _half_shares(docs: DataFrame, parts: int, percent: int) -> DataFrame:
             kinds, at, times = np.unique(single, return_inverse=True, return_counts=True)
             common = (times > 1) | np.isin(kinds, known)
             ids, n = np.unique(np.concatenate(owners)[common[at]], return_counts=True)
-            yield answer(ids, n, np.zeros(len(ids), np.int64))
-
-    def answer(ids: np.ndarray, spare: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(spare.astype(np.int64)), pa.array(n)], ["id", "spare", "n"])
+            yield answers(ids, n, np.zeros(len(ids), np.int64))
+
+    def answers(ids: np.ndarray, spare: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        """One row for each part of the documents, which get theirs by id."""
+        to = ids % parts
+        order = np.argsort(to, kind="stable")
+        cut = np.searchsorted(to[order], np.arange(parts + 1))
+        rows = np.stack([ids, spare, n])[:, order]
+        some = np.flatnonzero(np.diff(cut))
+        return pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array([rows[:, cut[i] : cut[i + 1]].tobytes() for i in some], pa.binary())], ["part", "answers"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        got = [np.frombuffer(a, np.int64).reshape(3, -1) for b in batches for a in b.column("answers").to_pylist()]
+        if got:
+            ids, spare, n = np.concatenate(got, axis=1)
+            order = np.argsort(ids)
+            first = np.flatnonzero(np.diff(ids[order], prepend=ids[order[0]] - 1))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[order][first]), pa.array(np.add.reduceat(spare[order], first)), pa.array(np.maximum.reduceat(n[order], first))], ["id", "spare", "n_shingles"])
 
     dealt = docs.mapInArrow(deal, "part int, keys binary, owners binary, ids binary, spare binary, n binary")
-    counted = dealt.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(share, "id long, spare long, n long")
-    return counted.groupBy("id").agg(F.sum("spare").alias("spare"), F.max("n").alias("n_shingles"))
+    counted = dealt.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(share, "part int, answers binary")
+    return counted.repartition(parts, "part").mapInArrow(add_up, "id long, spare long, n_shingles long")
 
 
 def _sets(docs: DataFrame) -> DataFrame:
@@ -147,7 +161,12 @@ def _sets(docs: DataFrame) -> DataFrame:
 
 
 def _keys(sets: DataFrame, percent: int) -> DataFrame:
-    """Keys of which linked sets share at least one: (``key``, ``id``, ``n``)."""
+    """Keys of which linked sets share at least one: (``key``, ``id``, ``n``, ``known``).
+
+    ``known`` is how many of the set's ``n`` shingles it can have in common with a set that it only
+    meets at such keys: those in other sets, and at a pair of frequent ones just the frequent ones,
+    since sets with a rare one in common and similar enough also meet at a rare key.
+    """
     rows = sets.select("id", F.explode("shingles").alias("shingle"))
     shared = rows.groupBy("shingle").agg(F.count("*").alias("n_sets")).filter("n_sets > 1")
     ordered = rows.join(shared, "shingle").groupBy("id").agg(F.sort_array(F.collect_list(F.struct((F.col("n_sets") > FREQUENT).alias("frequent"), "shingle"))).alias("shared"))
@@ -163,7 +182,8 @@ def _keys(sets: DataFrame, percent: int) -> DataFrame:
     differ = F.floor(F.col("n") * (100 - percent) / percent)
     frequent = F.slice("shared", F.col("n_rare") + 1, (differ + missing + 2).cast("int"))
     pairs = F.when(F.col("left") > F.col("n_rare"), F.transform(F.slice(frequent, F.lit(2), F.size(frequent)), lambda s, i: F.xxhash64(F.get(frequent, i), s)))
-    keys = ordered.select("id", "n", F.explode(F.concat(single, F.coalesce(pairs, F.array().cast("array<bigint>")))).alias("key"))
+    keys = ordered.select("id", "n", F.size("shared").alias("known"), F.explode(single).alias("key"))
+    keys = keys.unionByName(ordered.select("id", "n", (F.size("shared") - F.col("n_rare")).alias("known"), F.explode(pairs).alias("key")))
     several = keys.groupBy("key").agg(F.count("*").alias("n_sets")).filter("n_sets > 1").select("key")
     return keys.join(several, "key")
 
@@ -176,6 +196,12 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(first, "a").join(second, "b").filter(100 * both >= percent * (F.size("of_a") + F.size("of_b") - both)).select("a", "b")
 
 
+def _can_link(percent: int) -> Column:
+    """Whether sets ``one`` and ``other`` could be similar enough, by what they can have in common."""
+    both = F.least("one.known", "other.known")
+    return 100 * both >= percent * (F.col("one.n") + F.col("other.n") - both)
+
+
 def _labelled(keys: DataFrame, links: DataFrame | None) -> DataFrame:
     if links is None:
         return keys.withColumn("label", F.col("id"))
@@ -210,16 +236,15 @@ def link_groups(docs: DataFrame, percent: int = MIN_PERCENT, id_column: str = "d
     keys = materialize(_keys(sets, percent), "shingle-keys")
     links = None
     for leader in (F.min, F.max, None):
-        labelled = _labelled(keys, links)
-        open_keys = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), leader(F.struct("id", "n", "label")).alias("leader") if leader else F.lit(0).alias("leader")).filter("low != high")
-        labelled = labelled.join(open_keys.select("key", "leader"), "key")
+        labelled = _labelled(keys, links).select("key", F.struct("id", "n", "known", "label").alias("one"))
+        open_keys = labelled.groupBy("key").agg(F.min("one.label").alias("low"), F.max("one.label").alias("high"), *([leader("one").alias("other")] if leader else [])).filter("low != high")
         if leader:
-            pairs = labelled.filter("label != leader.label").select("id", "n", F.col("leader.id").alias("other"), F.col("leader.n").alias("other_n"))
+            pairs = labelled.join(open_keys, "key")
         else:
-            left, right = labelled.drop("leader"), labelled.select("key", F.col("id").alias("other"), F.col("n").alias("other_n"), F.col("label").alias("other_label"))
-            pairs = left.join(right, "key").filter("label < other_label")
-        sized = F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * percent
-        pairs = pairs.filter(sized).select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+            live = labelled.join(open_keys, "key").select("key", "one")
+            pairs = live.join(live.select(F.col("key").alias("other_key"), F.col("one").alias("other")), (F.col("key") == F.col("other_key")) & (F.col("one.label") < F.col("other.label")) & _can_link(percent))
+        pairs = pairs.filter((F.col("one.label") != F.col("other.label")) & _can_link(percent))
+        pairs = pairs.select(F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b")).distinct()
         found = materialize(_verified(pairs, sets, percent), "shingle-links")
         links = found if links is None else links.unionByName(found)
     links = links.unionByName(copies.filter("id != first").select(F.col("id").alias("a"), F.col("first").alias("b")))
