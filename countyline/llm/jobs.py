@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countyline.llm import chats, decontaminate, jaccard_join, line_quality, mixture, token_counts, token_files, url_rules, warc
+from countyline.llm import chats, decontaminate, jaccard_join, line_quality, mixture, repeated_passages, token_counts, token_files, url_rules, warc
 from countyline.session import fresh_path
 from countyline.sources.tables import read_table
 
@@ -46,6 +46,11 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontaminate.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
+def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that documents share, as word spans."""
+    return repeated_passages.repeated_passages(read_table(spark, folder, "documents"))
+
+
 def source_domain() -> Column:
     number = F.regexp_extract("source", r"(\d+)$", 1)
     out = F.lit("other")
