@@ -17,8 +17,10 @@ from countyline.sources.tables import read_table
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut failing lines out of every text, and drop documents that the quality rules reject."""
     rows = docs.select(F.struct("doc_id", "lang", "source").alias("row"), "text")
-    judged = line_quality.judge_quality(rows, id_column="row").filter("kept")
-    return judged.select("row.doc_id", F.col("clean_text").alias("text"), "row.lang", "row.source", F.length("clean_text").cast("long").alias("n_chars"))
+    judged = line_quality.judge_quality(rows, id_column="row")
+    # A filter would be moved below the measures and repeat all of their expressions.
+    kept = judged.select(F.explode(F.when(F.col("kept"), F.array(F.struct("row", "clean_text")))).alias("doc"))
+    return kept.select("doc.row.doc_id", F.col("doc.clean_text").alias("text"), "doc.row.lang", "doc.row.source", F.length("doc.clean_text").cast("long").alias("n_chars"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

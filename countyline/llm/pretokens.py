@@ -9,6 +9,7 @@ to the library as a whole.
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Callable
 
 import regex
@@ -27,6 +28,7 @@ def _byte_characters() -> dict[int, int]:
 
 
 BYTE_CHARACTERS = _byte_characters()
+SPACE_CHARACTER = chr(BYTE_CHARACTERS[0x20])
 
 
 class Memory(dict):
@@ -38,9 +40,9 @@ class Memory(dict):
     def __missing__(self, key: str):
         value = self.make(key)
         if len(key) <= self.longest:
-            if len(self) >= self.most:
-                self.clear()
             self[key] = value
+            if len(self) > self.most:
+                self.clear()
         return value
 
 
@@ -48,6 +50,8 @@ class PreTokens:
     def __init__(self, tokenizer: Tokenizer):
         definition = json.loads(tokenizer.to_str())
         self.special = [t["content"] for t in definition["added_tokens"]]
+        # What all special tokens begin with: most pieces don't hold it.
+        self.mark = os.path.commonprefix(self.special) if self.special else "\0"
         cutter = definition["pre_tokenizer"] or {}
         steps = cutter.get("pretokenizers", [cutter])
         normal = [s["type"] for s in (definition["normalizer"] or {}).get("normalizers", [])]
@@ -60,10 +64,17 @@ class PreTokens:
         self.cut = pattern and regex.compile(pattern).findall
 
     def of(self, piece: str) -> list[str] | None:
-        if not self.cut or not piece or max(piece) > LAST_LATIN or any(s in piece for s in self.special):
+        if not self.cut or not piece or not piece.isascii() and max(piece) > LAST_LATIN:
+            return None
+        text = piece.lower() if self.lower else piece
+        if (text[1:] if text[0] == " " else text).isalpha():
+            return [text]
+        if self.mark in piece and any(s in piece for s in self.special):
             return None
-        return self.cut(piece.lower() if self.lower else piece)
+        return self.cut(text)
 
 
 def byte_level(text: str) -> str:
+    if text.isascii() and text.isprintable():
+        return text.replace(" ", SPACE_CHARACTER)
     return text.encode().decode("latin-1").translate(BYTE_CHARACTERS)

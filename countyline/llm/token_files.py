@@ -70,7 +70,7 @@ class PieceIds:
         words = self.pre_tokens.of(text)
         if words is None:
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        return b"".join(map(self.words.__getitem__, words))
+        return self.words[words[0]] if len(words) == 1 else b"".join(map(self.words.__getitem__, words))
 
     def of(self, text: str) -> bytes:
         first, *pieces = text.split(" ")
