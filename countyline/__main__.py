@@ -15,7 +15,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countyline.plans.ingest import ingest
+from countyline.plans.ingest import load_feed
 from countyline.plans.warehouse import refresh_warehouse
 from countyline.session import RECOMMENDED_CONF
 from countyline.sources.feed_csv import read_feed_csv
@@ -53,7 +53,7 @@ def main(argv: list[str] | None = None) -> None:
             spark.conf.set(key, value)
 
     if args.command == "ingest":
-        ingest(spark, _landed(spark, args), args.lake, args.quarantine)
+        load_feed(spark, _landed(spark, args), args.lake, args.quarantine)
     elif args.command == "refresh":
         refresh_warehouse(spark, _landed(spark, args), args.lake, args.quarantine, args.warehouse, args.exports)
     else:

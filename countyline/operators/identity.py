@@ -2,11 +2,8 @@
 
 Two members are linked when they share (state, fips_code), or share (state, total_population)
 and their counties are equal after lower-casing.  Rather than listing linked pairs (a group of
-n members has n^2 of them), each rule groups members by its key, and groups are merged by
-label propagation: every member starts with its own key as label, and each round every group
-takes the smallest label among its members.  After as many rounds as the longest chain of
-groups, every member carries the smallest key of its connected group.  Each round is two
-aggregations and two joins; lineage is cut with ``checkpoint()`` so later rounds stay short.
+n members has n^2 of them), each member is linked to the smallest one of its rule's group, and
+the connected components of those links are the identities, however long the chains.
 """
 
 from __future__ import annotations
@@ -14,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countyline.session import ensure_checkpoint_dir
+from countyline.operators.components import connected_components
 
 
 def link_keys(members: DataFrame) -> DataFrame:
@@ -32,28 +29,14 @@ def link_keys(members: DataFrame) -> DataFrame:
     return by_code.unionByName(by_name).where(F.col("link").isNotNull())
 
 
-def resolve_identities(members: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_identities(members: DataFrame) -> DataFrame:
     """One row per member: location_key, identity_key (smallest key of its group), members."""
-    ensure_checkpoint_dir(members.sparkSession)
-    links = link_keys(members).checkpoint()
-    labels = members.select("location_key", F.col("location_key").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        group_min = links.join(labels, "location_key").groupBy("link").agg(F.min("label").alias("_g"))
-        best = links.join(group_min, "link").groupBy("location_key").agg(F.min("_g").alias("_best"))
-        updated = (
-            labels.join(best, "location_key", "left")
-            .select("location_key", F.least("label", F.coalesce("_best", "label")).alias("label"))
-            .checkpoint()
-        )
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), "location_key").where(
-            F.col("label") != F.col("_old")
-        )
-        labels = updated
-        if changed.isEmpty():
-            break
-    else:
-        raise RuntimeError("identity groups did not settle within max_rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("members"))
-    return labels.join(sizes, "label").select(
-        "location_key", F.col("label").alias("identity_key"), "members"
+    links = link_keys(members)
+    least = links.groupBy("link").agg(F.min("location_key").alias("least"))
+    edges = links.join(least, "link").select(F.col("location_key").alias("a"), F.col("least").alias("b"))
+    groups = connected_components(edges)
+    labels = members.join(groups, F.col("location_key") == F.col("node"), "left").select(
+        "location_key", F.coalesce("component", "location_key").alias("identity_key")
     )
+    sizes = labels.groupBy("identity_key").agg(F.count(F.lit(1)).alias("members"))
+    return labels.join(sizes, "identity_key").select("location_key", "identity_key", "members")

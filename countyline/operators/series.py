@@ -60,20 +60,26 @@ def cumulative_isotonic_repair(snapshot: DataFrame) -> DataFrame:
     )
 
 
+def with_covered_days(snapshot: DataFrame) -> DataFrame:
+    """Add ``covered_days``: days since the uid's previous report, 1 for its first.
+
+    Apply it before incomplete reports are dropped: a report with a missing value still ends the
+    days that it covers.
+    """
+    previous = F.lag("date").over(Window.partitionBy("uid").orderBy("date"))
+    return snapshot.withColumn("covered_days", F.coalesce(F.datediff("date", previous), F.lit(1)))
+
+
 def split_multi_day_reports(snapshot: DataFrame) -> DataFrame:
     """Reports that cover several days (weekly reporters, or after an outage) split into days.
 
     A report's new cases and deaths cover the days after the uid's previous report up to its
     own date.  Each covered day gets a whole-number share: day i of g gets
     floor(v*i/g) - floor(v*(i-1)/g), so the shares add up to the reported value exactly.  The
-    first report of a uid covers its own day only.
+    first report of a uid covers its own day only.  ``covered_days`` is added where it is missing.
     """
-    w = Window.partitionBy("uid").orderBy("date")
-    prev = F.lag("date").over(w)
-    rows = snapshot.select(
-        "uid", "state", "county", "fips_code", "date", "new_cases", "new_deaths",
-        F.coalesce(F.datediff("date", prev), F.lit(1)).alias("covered_days"),
-    )
+    rows = snapshot if "covered_days" in snapshot.columns else with_covered_days(snapshot)
+    rows = rows.select("uid", "state", "county", "fips_code", "date", "new_cases", "new_deaths", "covered_days")
     days = rows.select(
         "*", F.explode(F.sequence(F.lit(1), F.col("covered_days"))).alias("_i")
     )

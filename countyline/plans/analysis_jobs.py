@@ -47,13 +47,17 @@ def location_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_report_disaggregation(spark: SparkSession, folder: str) -> DataFrame:
     """Reports covering several days split into whole-number daily estimates."""
-    return series.split_multi_day_reports(_clean_latest(spark, folder))
+    return series.split_multi_day_reports(clean_rows(series.with_covered_days(_latest(spark, folder))))
 
 
 WEEKLY_REPORT_DISAGGREGATION_SQL = sql.with_ctes(
     sql.TYPED_FEED_CTE + sql.SNAPSHOT_BLOCK,
-    """, clean AS (
-         SELECT * FROM snapshot
+    """, spaced AS (
+         SELECT *, CAST(coalesce(date_diff('day', lag(date) OVER (PARTITION BY uid ORDER BY date), date), 1)
+                        AS INTEGER) AS g
+         FROM snapshot),
+       clean AS (
+         SELECT * FROM spaced
          WHERE county IS NOT NULL AND fips_code IS NOT NULL AND state IS NOT NULL
            AND total_population IS NOT NULL AND NOT isnan(total_population)
            AND cumulative_cases IS NOT NULL AND NOT isnan(cumulative_cases)
@@ -61,10 +65,7 @@ WEEKLY_REPORT_DISAGGREGATION_SQL = sql.with_ctes(
            AND new_cases IS NOT NULL AND NOT isnan(new_cases)
            AND new_deaths IS NOT NULL AND NOT isnan(new_deaths)),
        reports AS (
-         SELECT uid, state, county, fips_code, date, new_cases, new_deaths,
-                CAST(coalesce(date_diff('day', lag(date) OVER (PARTITION BY uid ORDER BY date), date), 1)
-                     AS INTEGER) AS g
-         FROM clean)
+         SELECT uid, state, county, fips_code, date, new_cases, new_deaths, g FROM clean)
        SELECT uid, state, county, fips_code, CAST(date - CAST(g - i AS INTEGER) AS DATE) AS date, date AS report_date,
               g AS covered_days,
               floor(new_cases * i / g) - floor(new_cases * (i - 1) / g) AS new_cases,
@@ -75,7 +76,7 @@ WEEKLY_REPORT_DISAGGREGATION_SQL = sql.with_ctes(
 
 def backlog_spread(spark: SparkSession, folder: str) -> DataFrame:
     """A non-negative daily series per location with dumps and corrections spread back."""
-    daily = series.split_multi_day_reports(_clean_latest(spark, folder))
+    daily = series.split_multi_day_reports(clean_rows(series.with_covered_days(_latest(spark, folder))))
     per_day = daily.groupBy("uid", "date").agg(F.sum("new_cases").alias("new_cases"))
     return series.backlog_spread(per_day)
 

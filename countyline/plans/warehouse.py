@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from countyline.operators import merge
 from countyline.operators.history import extend_stable_location_dim, stable_location_dim
 from countyline.operators.quality import not_null_violations
-from countyline.operators.star import clean_rows, key_violations, state_daily_report
+from countyline.operators.star import clean_rows, daily_fact, date_dim, key_violations, location_dim, state_daily_report
 from countyline.plans.ingest import ingest
-from countyline.plans.model import Star, build_star
+from countyline.plans.model import Star
 from countyline.schemas import (
     DAILY_FACT_COLUMNS,
     DAILY_FACT_SCHEMA,
@@ -30,8 +30,9 @@ from countyline.schemas import (
     LOCATION_NATURAL_KEY,
     MEASURES,
 )
+from countyline.session import materialize
 from countyline.sources.feed_csv import read_typed_csv, write_csv
-from countyline.sources.lake import lake_mark, read_lake
+from countyline.sources.lake import lake_version, read_lake
 from countyline.sources.warehouse import Warehouse
 
 
@@ -69,8 +70,14 @@ def export_star(star: Star, export_root: str) -> Exports:
 
 
 def build_and_export_star(lake: DataFrame, export_root: str) -> Exports:
-    """Build dimensions and fact from the lake's clean rows and export them."""
-    return export_star(build_star(clean_rows(lake)), export_root)
+    """Build dimensions and fact from the lake's clean rows and export them.
+
+    The dimensions are written once; their exports and the fact's joins read the written rows.
+    """
+    clean = clean_rows(lake)
+    locations = materialize(location_dim(clean), "location-dim")
+    dates = materialize(date_dim(clean), "date-dim")
+    return export_star(Star(locations, dates, daily_fact(clean, locations, dates)), export_root)
 
 
 def load_staged_dims(spark: SparkSession, wh: Warehouse, exports: Exports) -> None:
@@ -138,13 +145,15 @@ def refresh_warehouse(
     report, then commit every table at once.
 
     Nothing is committed if a step fails, so the previous tables stay whole.  When the lake
-    has not moved since the last commit, no table is written at all.
+    is as it was at the last commit, no table is written at all; restated and repaired days
+    count as changes.  Afterwards the tables can be read in SQL by their qualified names.
     """
     wh = Warehouse(spark, warehouse_root)
     wh.create_if_absent()
     ingest(spark, landed, lake_root, quarantine_root)
-    mark = lake_mark(spark, lake_root)
-    if mark is not None and mark == wh.committed_lake_mark():
+    version = lake_version(spark, lake_root)
+    if version is not None and version == wh.committed_lake_version():
+        wh.publish_names()
         return wh
     try:
         exports = build_and_export_star(read_lake(spark, lake_root), export_root)
@@ -156,11 +165,11 @@ def refresh_warehouse(
     except Exception:
         wh.discard()
         raise
-    wh.commit(mark)
+    wh.commit(version)
+    wh.publish_names()
     return wh
 
 
-
 def extend_stable_star(spark: SparkSession, lake: DataFrame, root: str) -> None:
     """Extend an append-only star keyed by location keys that never move.
 

@@ -10,6 +10,7 @@ matching folders are listed and read.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -102,6 +103,21 @@ def lake_mark(spark: SparkSession, root: str) -> dt.date | None:
         raise
 
 
+def lake_version(spark: SparkSession, root: str) -> str | None:
+    """A name for the lake's present content; None for a lake without files.
+
+    Spark gives every file it writes a new name, so the version changes with each append,
+    restatement and repair.  Only the file list is read, which a scan of the lake needs anyway.
+    """
+    try:
+        files = spark.read.schema(LAKE_SCHEMA).option("basePath", root).parquet(root).inputFiles()
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return None
+        raise
+    return hashlib.sha256("\n".join(sorted(files)).encode()).hexdigest() if files else None
+
+
 # Quarantined rows: the landed text, the failing columns, the landing day and its month.
 QUARANTINE_SCHEMA = StructType(
     [
@@ -120,8 +136,8 @@ def write_quarantine(rejects: DataFrame, root: str) -> None:
     """Keep rejected rows with their original text, in one folder per landing month.
 
     Rejects are few, so month folders keep file counts low.  A write replaces the rejects of
-    the landing days it carries and keeps those of other days in the same months, so a rerun
-    of a landing day never doubles its rejects.  When months already hold rejects, the merged
+    the deliveries it carries and keeps all others, so running a landed file again never doubles
+    its rejects and a second run on the same day loses none.  When months already hold rejects, the merged
     months are staged first (a table cannot be overwritten by a job that reads it) and then
     replace exactly those month folders.
     """
@@ -140,8 +156,8 @@ def write_quarantine(rejects: DataFrame, root: str) -> None:
         _write_quarantine_months(batch, root)
         return
     months = batch.select("year", "month").distinct()
-    days = batch.select("landing_day").distinct()
-    kept = stored.join(months, ["year", "month"], "left_semi").join(days, "landing_day", "left_anti")
+    deliveries = batch.select("delivery_id").distinct()
+    kept = stored.join(months, ["year", "month"], "left_semi").join(deliveries, "delivery_id", "left_anti")
     staged = f"{root.rstrip('/')}_staged/{uuid.uuid4().hex[:12]}"
     kept.select(*batch.columns).unionByName(batch).write.mode("errorifexists").parquet(staged)
     _write_quarantine_months(spark.read.schema(QUARANTINE_SCHEMA).parquet(staged), root)

@@ -8,7 +8,7 @@ of one commit always come from the same run.  One writer at a time is assumed.
 Layout under the root::
 
     <namespace>/<table>/v-<id>/          one folder per table version or appended part
-    _commits/commit=<n>/                 rows (table, path, lake_mark) of commit n
+    _commits/commit=<n>/                 rows (table, path, lake_version) of commit n
 
 A table's ``path`` in a commit is a comma-separated list of folders, so an append adds a
 folder holding only the new rows instead of copying the table.
@@ -16,13 +16,12 @@ folder holding only the new rows instead of copying the table.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from countyline.schemas import (
     DAILY_FACT_SCHEMA,
@@ -47,7 +46,7 @@ _COMMIT_SCHEMA = StructType(
     [
         StructField("table", StringType()),
         StructField("path", StringType()),
-        StructField("lake_mark", DateType()),
+        StructField("lake_version", StringType()),
     ]
 )
 
@@ -59,7 +58,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._pending: dict[str, list[str]] = {}
-        self._newest: tuple[int, dict[str, list[str]], dt.date | None] | None = None
+        self._newest: tuple[int, dict[str, list[str]], str | None] | None = None
 
     # -- reading ---------------------------------------------------------------------------
 
@@ -71,27 +70,27 @@ class Warehouse:
                 return None
             raise
 
-    def _latest(self) -> tuple[int, dict[str, list[str]], dt.date | None]:
+    def _latest(self) -> tuple[int, dict[str, list[str]], str | None]:
         """The newest commit, read once and then kept (this object is the only writer)."""
         if self._newest is None:
             self._newest = self._read_latest()
         return self._newest
 
-    def _read_latest(self) -> tuple[int, dict[str, list[str]], dt.date | None]:
+    def _read_latest(self) -> tuple[int, dict[str, list[str]], str | None]:
         commits = self._commits()
         if commits is None:
             return -1, {}, None
         last = commits.agg(F.max("commit")).first()[0]
         rows = commits.where(F.col("commit") == last).collect()
         tables = {r["table"]: r["path"].split(",") for r in rows}
-        return last, tables, rows[0]["lake_mark"] if rows else None
+        return last, tables, rows[0]["lake_version"] if rows else None
 
     def current(self) -> dict[str, list[str]]:
         """Table name to its folders in the newest commit (empty before the first)."""
         return self._latest()[1]
 
-    def committed_lake_mark(self) -> dt.date | None:
-        """The lake's latest day when the newest commit was made."""
+    def committed_lake_version(self) -> str | None:
+        """The lake's version (``sources.lake.lake_version``) that the newest commit was made from."""
         return self._latest()[2]
 
     def paths(self, table: str) -> list[str]:
@@ -116,6 +115,19 @@ class Warehouse:
             names.append(view)
         return names
 
+    def publish_names(self) -> None:
+        """Let SQL users read each table's committed rows by its qualified name.
+
+        Creates the three namespaces and a catalog view such as ``report.state_daily_new`` per
+        table, over the folders of the newest commit.
+        """
+        for namespace in NAMESPACES:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+        for table, folders in self.current().items():
+            columns = ", ".join(TABLES[table].fieldNames())
+            rows = " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{folder}`" for folder in folders)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {table} AS {rows}")
+
     # -- writing ---------------------------------------------------------------------------
 
     def create_if_absent(self) -> None:
@@ -164,11 +176,11 @@ class Warehouse:
         """Make ``table`` use an existing version folder (a replace without a copy)."""
         self._pending[table] = [folder]
 
-    def commit(self, lake_mark: dt.date | None) -> int:
+    def commit(self, lake_version: str | None) -> int:
         """Record every table's folder at once; returns the commit number."""
         last, committed, _ = self._latest()
         tables = {**committed, **self._pending}
-        rows = [(t, ",".join(p), lake_mark) for t, p in sorted(tables.items())]
+        rows = [(t, ",".join(p), lake_version) for t, p in sorted(tables.items())]
         number = last + 1
         (
             self.spark.createDataFrame(rows, _COMMIT_SCHEMA)
@@ -177,7 +189,7 @@ class Warehouse:
             .parquet(f"{self.root}/_commits/commit={number}")
         )
         self._pending.clear()
-        self._newest = (number, {t: list(p) for t, p in tables.items()}, lake_mark)
+        self._newest = (number, {t: list(p) for t, p in tables.items()}, lake_version)
         return number
 
     def discard(self) -> None:

@@ -205,30 +205,17 @@ def stream_delivery_lag(
 ) -> StreamingQuery:
     """Per landing day: rows, late rows, greatest lag and stale rows, kept current.
 
-    A streaming aggregation keyed by landing day, with a watermark so the state of closed
-    landing days is dropped; each batch's updated days replace their folders.
+    A streaming aggregation keyed by landing day.  Its state is one row per landing day, so every
+    day stays open and rows of an older day count whenever they arrive; each batch's updated days
+    replace their folders.
     """
     typed = typed_rows(annotate_feed(landed))
     lag = F.datediff(F.to_date("landed_at"), F.col("date"))
-    # The landing day as an event-time column: midnight of the landed_at calendar day.
-    # Grouping on the watermarked column lets Spark drop the state of closed days.
-    counts = (
-        typed.withColumn("_landing_ts", F.to_timestamp(F.to_date("landed_at")))
-        .withWatermark("_landing_ts", "1 day")
-        .groupBy("_landing_ts")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count(F.when(lag >= late_after_days, F.lit(1))).alias("late_rows"),
-            F.max(lag).alias("max_lag_days"),
-            F.count(F.when(lag >= stale_after_days, F.lit(1))).alias("stale_rows"),
-        )
-        .select(
-            F.to_date("_landing_ts").alias("landing_day"),
-            "rows",
-            "late_rows",
-            F.col("max_lag_days").cast("int").alias("max_lag_days"),
-            "stale_rows",
-        )
+    counts = typed.groupBy(F.to_date("landed_at").alias("landing_day")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(lag >= late_after_days, F.lit(1))).alias("late_rows"),
+        F.max(lag).cast("int").alias("max_lag_days"),
+        F.count(F.when(lag >= stale_after_days, F.lit(1))).alias("stale_rows"),
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from countyline.__main__ import main
-from countyline.operators.feed import type_feed
-from countyline.operators.ingest import replay_daily_ingest
+from countyline.operators.feed import type_feed, with_calendar
 from countyline.session import fresh_path
 from countyline.sources import tables
 from countyline.sources.lake import read_lake
@@ -15,7 +14,8 @@ from tests.conftest import as_bag
 def test_ingest_then_refresh(spark, small_tables):
     lake, quarantine = fresh_path(spark, "lake"), fresh_path(spark, "quarantine")
     main(["ingest", "--landed", small_tables, "--lake", lake, "--quarantine", quarantine])
-    expected = replay_daily_ingest(type_feed(tables.case_feed(spark, small_tables)))
+    # The first download fills the empty lake as a whole.
+    expected = with_calendar(type_feed(tables.case_feed(spark, small_tables)))
     assert as_bag(read_lake(spark, lake).collect()) == as_bag(expected.collect())
     warehouse, exports = fresh_path(spark, "warehouse"), fresh_path(spark, "exports")
     main([
@@ -23,3 +23,4 @@ def test_ingest_then_refresh(spark, small_tables):
         "--warehouse", warehouse, "--exports", exports,
     ])
     assert Warehouse(spark, warehouse).read("report.state_daily_new").count() > 0
+    assert spark.table("report.state_daily_new").count() == Warehouse(spark, warehouse).read("report.state_daily_new").count()
