@@ -47,7 +47,7 @@ def location_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_report_disaggregation(spark: SparkSession, folder: str) -> DataFrame:
     """Reports covering several days split into whole-number daily estimates."""
-    return series.split_multi_day_reports(clean_rows(series.with_covered_days(_latest(spark, folder))))
+    return series.split_multi_day_reports(star_ops.clean_rows(series.with_covered_days(_latest(spark, folder))))
 
 
 WEEKLY_REPORT_DISAGGREGATION_SQL = sql.with_ctes(
@@ -76,7 +76,7 @@ WEEKLY_REPORT_DISAGGREGATION_SQL = sql.with_ctes(
 
 def backlog_spread(spark: SparkSession, folder: str) -> DataFrame:
     """A non-negative daily series per location with dumps and corrections spread back."""
-    daily = series.split_multi_day_reports(clean_rows(series.with_covered_days(_latest(spark, folder))))
+    daily = series.split_multi_day_reports(star_ops.clean_rows(series.with_covered_days(_latest(spark, folder))))
     per_day = daily.groupBy("uid", "date").agg(F.sum("new_cases").alias("new_cases"))
     return series.backlog_spread(per_day)
 
