@@ -96,7 +96,7 @@ def _neighbours(suffixes: DataFrame, parts: int) -> DataFrame:
     ranges = suffixes.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     schema = "id long, place long, other long, other_place long"
     inner = ranges.mapInArrow(link(False), schema)
-    outer = ranges.mapInArrow(link(True), suffixes.schema).coalesce(1).sortWithinPartitions(*order).mapInArrow(link(False), schema)
+    outer = ranges.mapInArrow(link(True), suffixes.schema).repartition(1).sortWithinPartitions(*order).mapInArrow(link(False), schema)
     return inner.unionByName(outer)
 
 
