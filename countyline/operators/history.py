@@ -46,11 +46,10 @@ def stable_location_dim(clean: DataFrame) -> DataFrame:
     """Location members keyed 1..N by first date seen, then state, county, code, population.
 
     The lake only gains later dates, so members first seen in a later run always sort after
-    all earlier ones: rebuilding from scratch and extending give the same keys.  Most members
-    appear on the first day, so numbering is split by (first date, state), not by day alone.
+    all earlier ones: rebuilding from scratch and extending give the same keys.
     """
     members = clean.groupBy(*LOCATION_NATURAL_KEY).agg(F.min("date").alias("first_date"))
-    keyed = dense_keys(members, STABLE_ORDER, "location_key", split=["first_date", "state"])
+    keyed = dense_keys(members, STABLE_ORDER, "location_key")
     return keyed.select(*STABLE_COLUMNS)
 
 
@@ -62,7 +61,7 @@ def extend_stable_location_dim(existing: DataFrame, clean: DataFrame) -> DataFra
     members = clean.groupBy(*LOCATION_NATURAL_KEY).agg(F.min("date").alias("first_date"))
     new = members.join(existing.select(*LOCATION_NATURAL_KEY), LOCATION_NATURAL_KEY, "left_anti")
     base = existing.agg(F.max("location_key")).first()[0] or 0
-    keyed = dense_keys(new, STABLE_ORDER, "_n", split=["first_date", "state"])
+    keyed = dense_keys(new, STABLE_ORDER, "_n")
     return keyed.select(
         (F.lit(base) + F.col("_n")).cast("int").alias("location_key"),
         "state",

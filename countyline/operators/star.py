@@ -1,10 +1,9 @@
 """Clean rows, the two dimensions, the daily fact and joins over them.
 
 Surrogate keys are positions in a sort order, numbered densely from 1.  Numbering uses a
-two-level scheme instead of one global window: rows are numbered inside groups given by a
-prefix of the sort order, and each group's offset is the number of rows in all earlier groups.
-Only the per-group counts (one row per group) pass through a single task; the members of a
-group are numbered in one task each.  The result equals a global numbering.
+two-level scheme instead of one global window: rows are cut into ranges of the sort order and
+numbered inside each, and a range's offset is the number of rows in all earlier ranges.  Only the
+counts, one row per range, pass through a single task.  The result equals a global numbering.
 """
 
 from __future__ import annotations
@@ -24,6 +23,7 @@ from countyline.schemas import (
     LOCATION_ORDER,
     MEASURES,
 )
+from countyline.session import materialize
 
 
 def clean_rows(lake: DataFrame, columns: Sequence[str] = LAKE_DATA_COLUMNS) -> DataFrame:
@@ -41,31 +41,22 @@ def clean_rows(lake: DataFrame, columns: Sequence[str] = LAKE_DATA_COLUMNS) -> D
 _FLOATING = {"total_population", *MEASURES}
 
 
-def dense_keys(
-    df: DataFrame, order: Sequence[str], key: str, split: Sequence[str] = ()
-) -> DataFrame:
+def dense_keys(df: DataFrame, order: Sequence[str], key: str) -> DataFrame:
     """Add ``key`` numbering the rows 1..N in ascending ``order`` (which must have no ties).
 
-    ``split`` is a prefix of ``order``: rows are numbered per split value and shifted by the
-    size of all earlier split values.  With no split, one window numbers everything, which is
-    only right for a table known to be small (such as one row per calendar day).
+    The ranges are written to the shared folder, so that their numbers hold for both the rows
+    and the offsets.
     """
-    order = list(order)
-    split = list(split)
-    if order[: len(split)] != split:
-        raise ValueError("split must be a prefix of the sort order")
-    if not split:
-        return df.withColumn(key, F.row_number().over(Window.orderBy(*order)).cast("int"))
-    rest = order[len(split) :]
-    within = Window.partitionBy(*split).orderBy(*rest) if rest else Window.partitionBy(*split).orderBy(*split)
-    numbered = df.withColumn("_dense_n", F.row_number().over(within))
-    sizes = df.groupBy(*split).agg(F.count(F.lit(1)).alias("_dense_size"))
-    earlier = Window.orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*split, F.coalesce(F.sum("_dense_size").over(earlier), F.lit(0)).alias("_dense_offset"))
+    ranges = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranges = materialize(ranges, "key-ranges")
+    numbered = ranges.withColumn("_place", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
+    sizes = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
     return (
-        numbered.join(offsets, split)
-        .withColumn(key, (F.col("_dense_offset") + F.col("_dense_n")).cast("int"))
-        .drop("_dense_n", "_dense_offset")
+        numbered.join(offsets, "_range")
+        .withColumn(key, (F.col("_offset") + F.col("_place")).cast("int"))
+        .drop("_range", "_place", "_offset")
     )
 
 
@@ -80,7 +71,7 @@ def location_dim(clean: DataFrame) -> DataFrame:
     Text orders by Unicode code point (Spark compares UTF-8 bytes), so case matters.
     """
     members = distinct_locations(clean)
-    keyed = dense_keys(members, LOCATION_ORDER, "location_key", split=["state", "county"])
+    keyed = dense_keys(members, LOCATION_ORDER, "location_key")
     return keyed.select(*LOCATION_DIM_COLUMNS)
 
 
@@ -90,7 +81,7 @@ def date_dim(clean: DataFrame) -> DataFrame:
     The table has one row per calendar day, so one window over it is cheap at any scale.
     """
     days = clean.select("date").distinct()
-    keyed = dense_keys(days, ["date"], "date_key")
+    keyed = days.withColumn("date_key", F.row_number().over(Window.orderBy("date")).cast("int"))
     return keyed.withColumns(calendar_parts("date")).select(*DATE_DIM_COLUMNS)
 
 

@@ -9,7 +9,7 @@ from countyline.operators import approx, identity, series, signals
 from countyline.operators import star as star_ops
 from countyline.operators.revisions import latest_revision_snapshot
 from countyline.plans import statements as sql
-from countyline.plans.model import clean_lake, star_of, typed_feed
+from countyline.plans.model import clean_lake, typed_feed
 
 
 def _latest(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,8 +83,7 @@ def backlog_spread(spark: SparkSession, folder: str) -> DataFrame:
 
 def new_cases_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Each state's daily new cases for the 14 days after its last report."""
-    star = star_of(spark, folder)
-    return signals.forecast_new_cases(star_ops.state_daily_report(star.fact, star.locations, star.dates))
+    return signals.forecast_new_cases(star_ops.state_date_sums(clean_lake(spark, folder)))
 
 
 def reporting_anomaly_detection(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,13 +10,14 @@ from countyline.operators import audit, history, quality, reports, revisions
 from countyline.operators import star as star_ops
 from countyline.plans import statements as sql
 from countyline.operators.feed import annotate_feed, rejected_rows
-from countyline.plans.model import build_star, clean_lake, star_of, typed_feed
+from countyline.plans.model import clean_lake, daily_lake, typed_feed
+from countyline.plans.warehouse import extend_stable_star
+from countyline.session import fresh_path
 from countyline.sources import tables
 
 
 def _report(spark: SparkSession, folder: str) -> DataFrame:
-    star = star_of(spark, folder)
-    return star_ops.state_daily_report(star.fact, star.locations, star.dates)
+    return star_ops.state_date_sums(clean_lake(spark, folder))
 
 
 def daily_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -380,8 +381,13 @@ LOCATION_POPULATION_HISTORY_SQL = sql.with_ctes(
 
 
 def stable_location_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Location members keyed by first appearance, so keys never move between runs."""
-    return history.stable_location_dim(clean_lake(spark, folder))
+    """Location members keyed by first appearance, so keys never move between runs.
+
+    Builds the append-only star, its fact rows included, and reads its members back.
+    """
+    root = fresh_path(spark, "stable-star")
+    extend_stable_star(spark, daily_lake(spark, folder), root)
+    return spark.read.parquet(f"{root}/location_dim").select(*history.STABLE_COLUMNS)
 
 
 STABLE_LOCATION_KEYS_SQL = sql.with_ctes(
@@ -397,9 +403,7 @@ STABLE_LOCATION_KEYS_SQL = sql.with_ctes(
 def state_per_capita_daily(spark: SparkSession, folder: str) -> DataFrame:
     """State report per 100,000 residents."""
     clean = clean_lake(spark, folder)
-    star = build_star(clean)
-    report = star_ops.state_daily_report(star.fact, star.locations, star.dates)
-    return reports.state_per_capita_daily(report, clean)
+    return reports.state_per_capita_daily(star_ops.state_date_sums(clean), clean)
 
 
 STATE_PER_CAPITA_DAILY_SQL = sql.with_ctes(

@@ -9,6 +9,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -54,22 +55,26 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) ->
 # -- ingest --------------------------------------------------------------------------------
 
 
-def accept_within_slack(typed: DataFrame, prior_max: object, slack_days: int) -> DataFrame:
+def first_landings(typed: DataFrame) -> DataFrame:
+    """When the first row of each date landed: (``date``, ``first_landed``)."""
+    return typed.groupBy("date").agg(F.min("landed_at").alias("first_landed"))
+
+
+def accept_within_slack(typed: DataFrame, earlier: DataFrame | None, slack_days: int) -> DataFrame:
     """Rows whose date is on or after W minus ``slack_days``, W being the greatest date among
-    rows landed strictly earlier (``prior_max`` covers earlier batches).
+    rows landed strictly earlier (``earlier`` holds the first landings of earlier batches).
 
-    Within the batch the newest day before each landing time is a running maximum over the
-    batch's distinct landing times (one row per delivery), which is small and broadcast.
+    So a date closes once a row more than ``slack_days`` newer has landed.  The closing times
+    have one row per calendar day, which makes their window and broadcast small.
     """
-    per_time = typed.groupBy("landed_at").agg(F.max("date").alias("_time_max"))
-    earlier = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
-    seen = per_time.select("landed_at", F.max("_time_max").over(earlier).alias("_seen"))
-    if prior_max is not None:
-        seen = seen.withColumn("_seen", F.greatest("_seen", F.lit(prior_max).cast("date")))
-    kept = typed.join(F.broadcast(seen), "landed_at").where(
-        F.col("_seen").isNull() | (F.col("date") >= F.date_sub("_seen", slack_days))
-    )
-    return kept.drop("_seen")
+    landings = first_landings(typed)
+    if earlier is not None:
+        both = landings.unionByName(earlier.select("date", "first_landed"))
+        landings = both.groupBy("date").agg(F.min("first_landed").alias("first_landed"))
+    newer = Window.orderBy(F.unix_date("date")).rangeBetween(slack_days + 1, Window.unboundedFollowing)
+    closes = landings.select("date", F.min("first_landed").over(newer).alias("_closes"))
+    in_time = F.coalesce(F.col("landed_at") <= F.col("_closes"), F.lit(True))
+    return typed.join(F.broadcast(closes), "date").where(in_time).drop("_closes")
 
 
 def read_stream_lake(spark: SparkSession, lake_root: str) -> DataFrame:
@@ -89,25 +94,27 @@ def stream_ingest(
     """Append streamed rows to the lake, partitioned by year, month and day.
 
     Each batch writes its lake rows under ``batch=<id>`` and its rejects to the quarantine
-    under the same id, replacing what a failed earlier attempt of the batch left.  The newest
-    day seen so far is kept per batch in ``<lake_root>/_seen`` and read for later batches.
+    under the same id, replacing what a failed earlier attempt of the batch left.  When each date
+    first landed is kept per batch in ``<lake_root>/_seen`` and read for later batches.
     """
     seen_root = f"{lake_root.rstrip('/')}/_seen"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        annotated = annotate_feed(batch)
-        _overwrite_folder(rejected_rows(annotated), f"{quarantine_root}/batch={batch_id}")
-        typed = typed_rows(annotated)
-        prior = None
+        annotated = annotate_feed(batch).persist()
         try:
-            seen = spark.read.parquet(seen_root)
-            prior = seen.where(F.col("batch") < batch_id).agg(F.max("seen")).first()[0]
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err):
-                raise
-        kept = with_calendar(accept_within_slack(typed, prior, slack_days))
-        _overwrite_folder(kept.hint("rebalance", *CALENDAR_COLUMNS), f"{lake_root}/batch={batch_id}", CALENDAR_COLUMNS)
-        _overwrite_folder(typed.agg(F.max("date").alias("seen")), f"{seen_root}/batch={batch_id}")
+            _overwrite_folder(rejected_rows(annotated), f"{quarantine_root}/batch={batch_id}")
+            typed = typed_rows(annotated)
+            try:
+                earlier = spark.read.parquet(seen_root).where(F.col("batch") < batch_id)
+            except AnalysisException as err:
+                if "PATH_NOT_FOUND" not in str(err):
+                    raise
+                earlier = None
+            kept = with_calendar(accept_within_slack(typed, earlier, slack_days))
+            _overwrite_folder(kept.hint("rebalance", *CALENDAR_COLUMNS), f"{lake_root}/batch={batch_id}", CALENDAR_COLUMNS)
+            _overwrite_folder(first_landings(typed), f"{seen_root}/batch={batch_id}")
+        finally:
+            annotated.unpersist()
 
     return _start(landed, process, checkpoint, trigger=trigger)
 
