@@ -30,8 +30,8 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
 
     A landed table stored as one large unsplittable file is read by a single task; before a
     CPU-heavy step such as typing, a round-robin repartition lets every core take part.  A
-    table of many files already gives enough partitions and is returned unchanged, so no
-    shuffle is added at scale.
+    table with at least one input split per core is returned unchanged.  One with fewer splits
+    than the cluster has cores is shuffled as a whole, which costs a sort of its rows.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:

@@ -33,7 +33,7 @@ def test_quantiles_within_rank_error(spark, odd_tables):
             target = math.ceil(q * n)
             positions = [i + 1 for i, x in enumerate(xs) if x == got]
             assert positions, "a returned quantile must be one of the state's values"
-            assert min(abs(p - target) for p in positions) <= 0.01 * n + 1
+            assert min(abs(p - target) for p in positions) <= 0.01 * n
 
 
 def test_top_locations_cover_every_one_percent_share(spark, odd_tables):

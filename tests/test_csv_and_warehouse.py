@@ -6,9 +6,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
-from pyspark.sql.utils import CapturedException
 
 from countyline.operators.merge import MergeConflict
 from countyline.operators.star import location_dim
@@ -54,8 +52,11 @@ def test_export_round_trip_and_failing_load(spark):
     assert as_bag(back.collect()) == as_bag(members.collect())
     bad = fresh_path(spark, "bad-export")
     _write_text(spark, bad, "location_key,state,county,fips_code,total_population\n1,S,A,x12,5.0")
-    with pytest.raises((PySparkException, CapturedException, Exception)):
-        read_typed_csv(spark, bad, LOCATION_DIM_SCHEMA).collect()
+    wh = Warehouse(spark, fresh_path(spark, "warehouse"))
+    wh.create_if_absent()
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        wh.append("staging.location_dim", read_typed_csv(spark, bad, LOCATION_DIM_SCHEMA), by_position=True)
+    assert wh.read("staging.location_dim").count() == 0
 
 
 def test_failed_refresh_leaves_tables_whole(spark, small_tables):

@@ -28,8 +28,11 @@ JOBS = [
 
 
 def _final_plan(df) -> str:
-    df.write.format("noop").mode("overwrite").save()
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The plan as it was executed, after adaptive changes."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in plan
+    return plan.split("== Initial Plan ==")[0]
 
 
 @pytest.mark.parametrize("module,job", JOBS, ids=[j for _, j in JOBS])
@@ -37,10 +40,11 @@ def test_plan_shape(spark, small_tables, module, job):
     plan = _final_plan(getattr(module, job)(spark, small_tables))
     for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert banned not in plan
-    # Every single-partition exchange sits on top of an aggregate (a small, reduced table).
+    # Every single-partition exchange sits on top of an aggregate (a small, reduced table).  One that
+    # is reused is checked where the plan computes it.
     lines = plan.splitlines()
     for i, line in enumerate(lines):
-        if "Exchange SinglePartition" in line:
+        if "Exchange SinglePartition" in line and "ReusedExchange" not in line:
             below = "\n".join(lines[i + 1 : i + 4])
             assert re.search(r"HashAggregate|ObjectHashAggregate", below), below
 
