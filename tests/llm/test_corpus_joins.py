@@ -31,6 +31,30 @@ def test_repeated_passages_are_found_in_full(spark):
         repeated_passages.repeated_passages(docs, min_words=20)
 
 
+def test_every_repeated_run_of_words_is_found(spark):
+    draw = random.Random(5)
+    common, passage, own = words(draw, 32), words(draw, 18), words(draw, 12)
+    # Texts that share 32 words stand between the two that share 50; others repeat themselves.
+    texts = [words(draw, 9) + common + (passage if i in (3, 40) else words(draw, 18)) + words(draw, 9) for i in range(60)]
+    texts += [own * 6, own * 6, words(draw, 5) + own * 5 + words(draw, 70), ["same"] * 120]
+    sentences = [words(draw, draw.randrange(5, 30)) for _ in range(12)]
+    texts += [sum((draw.choice(sentences) for _ in range(draw.randrange(2, 14))), []) for _ in range(80)]
+    places = defaultdict(set)
+    for i, text in enumerate(texts):
+        for k in range(len(text) - 49):
+            places[tuple(text[k : k + 50])].add((i, k))
+    want = defaultdict(set)
+    for i, k in (p for where in places.values() if len(where) > 1 for p in where):
+        want[i].update(range(k, k + 50))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = defaultdict(set)
+    for r in repeated_passages.repeated_passages(docs).collect():
+        assert not got[r.doc_id] & set(range(r.start_word - 1, r.end_word + 1))
+        got[r.doc_id].update(range(r.start_word, r.end_word))
+    assert {3, 40, 60, 61, 62, 63} <= set(want)
+    assert got == want
+
+
 def test_leaks_with_other_names_and_numbers(spark):
     # Made-up questions.
     items = [
