@@ -3,7 +3,8 @@
 Texts become templates: numbers, units behind numbers, and capitalised words inside a sentence
 turn into typed placeholders.  Windows of template words are joined by hash between benchmark and
 documents.  Where windows hold placeholders, the values behind them must agree: one value of the
-question always stands for the same value in the document.
+question stands for itself or for the value it most often has in the document.  Windows with
+another value don't count; the rest of the question does.
 
 Only built-in column functions and joins; no Python on the executors.
 """
@@ -60,6 +61,20 @@ def _slots(size: int) -> Column:
     return F.transform(F.sequence(F.lit(0), F.size("template") - size), lambda i: F.filter(places, lambda p: (p >= i) & (p < i + size)))
 
 
+def _agreeing(size: int) -> Column:
+    """The ``places`` of windows without a value that conflicts with the rest of ``pairs``."""
+
+    def usual(asked: Column) -> Column:
+        same = F.filter("pairs", lambda q: q["asked"] == asked)
+        times = F.transform(same, lambda q: F.struct(F.size(F.filter(same, lambda r: r["given"] == q["given"])), q["given"] == asked, q["given"].alias("given")))
+        return F.array_max(times)["given"]
+
+    conflicts = F.filter("pairs", lambda q: (q["given"] != q["asked"]) & (q["given"] != usual(q["asked"])))["place"]
+    kept = F.filter("places", lambda p: ~F.exists(conflicts, lambda c: (c >= p) & (c < p + size)))
+    one_value_each = F.size(F.array_distinct(F.col("pairs.asked"))) == F.size(F.array_distinct(F.transform("pairs", lambda q: F.struct(q["asked"], q["given"]))))
+    return F.when(one_value_each, F.col("places")).otherwise(kept)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = 5, min_share: float = 0.5, id_column: str = "doc_id", text_column: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """Documents that hold a benchmark item: ``id_column``, ``item_id``, n_windows, share.
 
@@ -93,8 +108,9 @@ def _join_windows(docs: DataFrame, items: DataFrame, plain: DataFrame, wanted: D
     typed = runs.filter("n_slots > 0").join(F.broadcast(asked) if wanted is not plain else asked, "item").join(words, "id")
     covered = F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p, p + window_words - 1))))
     slots = F.filter(covered, lambda p: F.get("template", p).isin(NUMBER, UNIT, NAME))
-    pairs = F.array_distinct(F.transform(slots, lambda p: F.struct(F.get("item_cores", p).alias("asked"), F.get("doc_cores", p + F.col("shift")).alias("given"))))
-    typed = typed.select("id", "item", "places", pairs.alias("pairs")).filter(F.size("pairs") == F.size(F.array_distinct(F.col("pairs.asked"))))
+    pairs = F.transform(slots, lambda p: F.struct(p.alias("place"), F.get("item_cores", p).alias("asked"), F.get("doc_cores", p + F.col("shift")).alias("given")))
+    typed = typed.select("id", "item", "places", pairs.alias("pairs"))
+    typed = typed.select("id", "item", _agreeing(window_words).alias("places"))
 
     good = runs.filter("n_slots = 0").select("id", "item", "places").unionByName(typed.select("id", "item", "places"))
     shares = good.select("id", "item", F.explode("places").alias("place")).groupBy("id", "item").agg(F.countDistinct("place").alias("n_windows"))

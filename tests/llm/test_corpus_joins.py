@@ -62,6 +62,7 @@ def test_leaks_with_other_names_and_numbers(spark):
         "which of these four gases is most common in the dry air close to the ground",
         "short one",
         None,
+        "There are 3 boys on the old bridge and each of them carries 3 apples home for the feast.",
     ]
     filler = "nothing in this part has to do with any question at all and it goes on for a while. "
     texts = {
@@ -73,13 +74,14 @@ def test_leaks_with_other_names_and_numbers(spark):
         5: None,
         6: "",
         7: " ".join(items[1].split()[:6]) + " " + filler,
+        8: filler + items[4].replace("3", "5", 1).replace("3", "4"),
     }
     docs = spark.createDataFrame([(i, t, "clash") for i, t in texts.items()] + [(3, texts[3], "clash"), (None, texts[0], "clash")], "doc_id long, text string, item string")
     benchmark = spark.createDataFrame([*enumerate(items), (1, items[1]), (None, "x")], "item_id long, text string")
     found = decontaminate.find_leaks(docs, benchmark)
     got = {(r.doc_id, r.item_id): r.share for r in found.collect()}
-    assert set(got) == {(0, 0), (1, 0), (3, 1)} | ({(2, 0)} if (2, 0) in got else set())
-    assert got[0, 0] > 0.9 and got.get((2, 0), 0) < got[0, 0]
+    assert set(got) == {(0, 0), (1, 0), (2, 0), (3, 1), (8, 4)}
+    assert got[0, 0] > 0.9 and got[2, 0] < got[0, 0]
     assert decontaminate.find_leaks(docs.limit(0), benchmark).count() == 0
     assert decontaminate.find_leaks(docs, benchmark.limit(0)).count() == 0
 
