@@ -13,6 +13,8 @@ GAP = r"[ \t\n\x0B\f\r]+"
 SYMBOLS = r"[#*$%&|<>]"
 SEPARATORS = r"[|»›•·→]"
 NOTICE = r"(?i)\b(all rights reserved|copyright \d|licensed under|released under the|terms of (use|service)|privacy policy|cookies?|enable javascript|subscribe to|sign (in|up)|log ?in)\b"
+# Notice phrases make up at least one part in so many of a notice's characters.
+NOTICE_PART = 6
 SENTENCE_END = r"""[.!?…:;"'”’)\]。！？]\s*$"""
 
 
@@ -72,7 +74,9 @@ def line_fails(line: Column) -> Column:
     words = F.regexp_count(line, F.lit(r"[^ \t\n\x0B\f\r]+"))
     punctuation = (F.regexp_count(line, F.lit(SYMBOLS)) * 5 > words) | ((letters >= 10) & (capitals * 2 > letters))
     navigation = (F.regexp_count(line, F.lit(SEPARATORS)) >= 2) | ((words < 4) & ~line.rlike(SENTENCE_END))
-    return (words > 0) & (punctuation | navigation | line.rlike(NOTICE))
+    # Prose may mention cookies; a notice has little else to say.
+    notice = line.rlike(NOTICE) & ((F.length(line) - F.length(F.regexp_replace(line, NOTICE, ""))) * NOTICE_PART >= F.length(F.trim(line, F.lit(SPACE))))
+    return (words > 0) & (punctuation | navigation | notice)
 
 
 def clean_lines(text: Column) -> Column:

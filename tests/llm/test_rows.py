@@ -63,6 +63,15 @@ def test_prose_stays_and_decoration_goes(spark):
     assert got[3].clean_text == prose
 
 
+def test_prose_may_mention_what_notices_say(spark):
+    # A made-up article in one paragraph.
+    article = " ".join(f"In town{i} people{i} baked bread{i} and sold it{i}." for i in range(12)) + " Their cookies went first, and visitors had to sign in at the door."
+    notices = ["We use cookies to improve your visit.", "Subscribe to our newsletter today.", "This work is licensed under the GNU General Public License, version 3."]
+    got = {r.doc_id: r for r in line_quality.judge_quality(documents(spark, [article, "", "\n".join([article, *notices])])).collect()}
+    assert got[0].kept and got[0].clean_text == article
+    assert got[2].kept and got[2].clean_text == article
+
+
 def test_token_counts_equal_the_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
