@@ -37,8 +37,8 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, tables_dir:
 
 def source_mixture(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Choose documents by the target weights; one that is used in several epochs has a row for each."""
-    chosen = jobs.mixed_documents(docs)
-    return chosen.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")
+    chosen = jobs.mixed_documents(docs, docs.columns)
+    return chosen.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*").select(docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -7,14 +7,17 @@ folder that the environment variable TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countyline.llm import chats, decontaminate, jaccard_join, line_quality, mixture, repeated_passages, token_counts, token_files, url_rules, warc
-from countyline.session import fresh_path
+from countyline.session import fresh_path, materialize
 from countyline.sources.tables import read_table
 
+# The tokenizer of the training set.
+OUTPUT_TOKENIZER = "byte_bpe_50k.json"
 END_OF_TEXT = 2
 TOKEN_LIMIT = 2048
 
@@ -59,15 +62,21 @@ def source_domain() -> Column:
     return out
 
 
-def mixed_documents(docs: DataFrame) -> DataFrame:
-    """Documents chosen by the target weights, each with how often it is used."""
+def mixed_documents(docs: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Documents chosen by the target weights in tokens, each with how often it is used.
+
+    ``row`` holds the named columns of ``docs`` and n_tokens.
+    """
+    counted = token_files.add_token_counts(docs, tokenizer_file(OUTPUT_TOKENIZER))
+    counted = materialize(counted.select(*columns, "n_tokens"), "counted-documents")
     levels = {"domain": source_domain(), "lang": F.col("lang"), "source": F.col("source")}
-    return mixture.mix_sources(docs, levels, mixture.word_count(F.col("text")), WEIGHTS, seed=7)
+    return mixture.mix_sources(counted, levels, F.col("n_tokens"), WEIGHTS, seed=7)
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Per chosen document: its place in the source tree and the number of epochs it is used in."""
-    out = mixed_documents(read_table(spark, folder, "documents").select("doc_id", "text", "lang", "source"))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang", "source")
+    out = mixed_documents(docs, ["doc_id", "lang", "source"])
     return out.select("row.doc_id", "domain", "lang", "source", "copies")
 
 
@@ -75,7 +84,7 @@ def encode_documents(docs: DataFrame) -> DataFrame:
     """Write the token ids of all documents to binary files and list what the files hold."""
     spark = docs.sparkSession
     folder = fresh_path(spark, "tokens")
-    token_files.write_token_files(docs, folder, tokenizer_file("byte_bpe_50k.json"), END_OF_TEXT)
+    token_files.write_token_files(docs, folder, tokenizer_file(OUTPUT_TOKENIZER), END_OF_TEXT)
     return token_files.read_token_files(spark, folder, with_ids=False).drop("ids")
 
 

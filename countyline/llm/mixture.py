@@ -22,7 +22,7 @@ RANGE_BITS = 12
 
 
 def word_count(text: Column) -> Column:
-    """Words of a text, 0 for null: a cheap stand-in for its tokens."""
+    """Words of a text, 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 

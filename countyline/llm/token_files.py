@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 
 from countyline.llm.files import list_files, open_file, write_file
@@ -151,6 +152,20 @@ class TokenFile:
         return out
 
 
+def add_token_counts(docs: DataFrame, tokenizer_file: str, text_column: str = "text", name: str = "n_tokens") -> DataFrame:
+    """Add how many ids ``write_token_files`` gives each text, without the end; 0 for a null text."""
+    definition = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer_file).to_str())
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = None
+        for batch in batches:
+            pieces = pieces or PieceIds(definition.value)
+            tokens = [len(pieces.of(t.as_py() or "")) // 4 for t in batch.column(text_column)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tokens, pa.int64())], [*batch.schema.names, name])
+
+    return docs.mapInArrow(count, type(docs.schema)([*docs.schema.fields]).add(name, LongType()))
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Encode every text and write the ids, ``end_id`` after each, to files in ``folder``.
 

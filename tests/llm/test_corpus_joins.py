@@ -1,12 +1,14 @@
 """Repeated passages, benchmark leaks and source mixtures on small made-up tables."""
 
+import os
 import random
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from countyline.llm import decontaminate, mixture, repeated_passages
+from countyline.llm import decontaminate, jobs, mixture, repeated_passages
 
 
 def words(draw, n):
@@ -115,3 +117,22 @@ def test_mixture_takes_prefixes_of_seeded_epochs(spark):
     assert {chosen[i] for i in chosen if i % 3 == 0 and i < 3000} == {2, 3} or len({chosen[i] for i in chosen if i % 3 == 0}) <= 2
     assert chosen == mix(1) != mix(2)
     assert mixture.mix_sources(docs.limit(0), levels, mixture.word_count(F.col("text")), weights).count() == 0
+
+
+def test_language_weights_hold_in_tokens(spark):
+    # Made-up texts; the French ones have many tokens and no spaces.
+    texts = {"en": "the old town ", "de": "Wasserstraßenbau ", "es": "había ", "fr": "水路工程"}
+    rows = [(i, texts[lang] * (5 + i % 9), lang, "site-1") for i, lang in enumerate(["en", "de", "es", "fr"] * 400)]
+    docs = spark.createDataFrame([*rows, (None, None, "en", "site-1")], "doc_id long, text string, lang string, source string")
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], jobs.OUTPUT_TOKENIZER))
+    size, used = {i: len(tokenizer.encode(text).ids) for i, text, *_ in rows}, defaultdict(int)
+    for r in jobs.mixed_documents(docs, ["doc_id", "lang", "source"]).collect():
+        assert r.row.n_tokens == size.get(r.row.doc_id, 0)
+        used[r.lang] += r.copies * r.row.n_tokens
+    # English is used up after four epochs; the others share what it leaves by their weights.
+    total, most = sum(size.values()), 4 * sum(size[i] for i, _, lang, _ in rows if lang == "en")
+    english = min(0.6 * total, most)
+    want = {"en": english, **{lang: (total - english) * w / 0.4 for lang, w in (("de", 0.15), ("es", 0.15), ("fr", 0.1))}}
+    most_of = {lang: 4 * sum(size[i] for i, _, g, _ in rows if g == lang) for lang in texts}
+    assert all(want[lang] <= most_of[lang] for lang in texts), (want, most_of)
+    assert all(abs(used[lang] - want[lang]) <= max(size.values()) for lang in texts)
