@@ -88,6 +88,18 @@ def test_leaks_with_other_names_and_numbers(spark):
     assert decontaminate.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_in_capitals(spark):
+    # Made-up questions.
+    item = "Each morning the old baker fills 14 round baskets with fresh bread and carries them up the hill to Maria."
+    loud = "HOW MANY LOAVES DOES THE BAKER SELL WHEN HALF OF THE VILLAGE IS AWAY FOR THE WEEK"
+    filler = "nothing in this part has to do with any question at all and it goes on for a while. "
+    texts = [item.upper(), filler + item.title(), item.upper().replace("14", "29"), loud.lower(), loud, filler.upper() * 3, filler + loud[:30]]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(0, item), (1, loud), (1, "another text under the same id that nobody has copied")], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.share for r in decontaminate.find_leaks(docs, benchmark).collect()}
+    assert got == dict.fromkeys([(0, 0), (1, 0), (2, 0), (3, 1), (4, 1)], 1.0)
+
+
 def test_budgets_fill_siblings_before_other_branches(spark):
     leaves = [("a", "x", 100), ("a", "y", 1000), ("b", "x", 1000), ("b", "y", 1000), (None, "x", 10)]
     table = spark.createDataFrame(leaves, "domain string, lang string, size long")
