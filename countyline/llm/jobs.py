@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countyline.llm import chats, decontaminate, jaccard_join, line_quality, mixture, repeated_passages, token_counts, token_files, url_rules, warc
+from countyline.llm import chats, decontaminate, jaccard_join, line_quality, mixture, repeated_passages, shards, token_counts, token_files, url_rules, warc
 from countyline.session import fresh_path, materialize
 from countyline.sources.tables import read_table
 
@@ -20,6 +20,7 @@ from countyline.sources.tables import read_table
 OUTPUT_TOKENIZER = "byte_bpe_50k.json"
 END_OF_TEXT = 2
 TOKEN_LIMIT = 2048
+SHARDS = 40
 
 # Shares of the training set by kind of source, then by language.
 SOURCE_KINDS = {"web": range(0, 10), "reference": range(10, 15), "forum": range(15, 20)}
@@ -132,3 +133,24 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document, and which are over the context length."""
     return token_counts.count_tokens(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), TOKEN_LIMIT)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents written to shards of nearly equal bytes; per document its place, as read back.
+
+    ``slot`` is the document's place in its shard, ``virtual_slot`` the hash slot that led to it.
+    Shards follow sizes, not ids alone, so there is no ``grown_shard`` to foresee.
+    """
+    root = fresh_path(spark, "shards")
+    shards.write_shards(read_table(spark, folder, "documents"), root, SHARDS)
+    text = F.col("record.text")
+    return shards.read_shards(spark, root).select(
+        "record.doc_id",
+        shards.record_size(text).alias("size"),
+        F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        F.col("place").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+        F.col("slot").alias("virtual_slot"),
+    )
