@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countyline.llm import chats, decontaminate, jaccard_join, line_quality, mixture, prefix_trie, repeated_passages, shards, token_counts, token_files, url_rules, warc
+from countyline.llm import chats, decontaminate, jaccard_join, line_quality, mixture, prefix_trie, repeated_passages, shards, token_counts, token_files, url_rules, warc, whitening
 from countyline.session import fresh_path, materialize
 from countyline.sources.tables import read_table
 
@@ -164,3 +164,8 @@ def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
     conv_id = F.col("conv_id")
     heads = prefix_trie.Heads(source=conv_id - conv_id % 20, length=F.crc32(conv_id.cast("string").cast("binary")) % 4, longest=3)
     return prefix_trie.prefix_trie(read_table(spark, folder, "conversations"), heads)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight strongest whitened components of every embedding."""
+    return whitening.whiten_embeddings(read_table(spark, folder, "embeddings"))
