@@ -293,6 +293,7 @@ def prefix_trie(turns: DataFrame, heads: Heads) -> DataFrame:
         *key,
         "parent",
         "top",
+        "branches",
         "n_convs",
         ((F.col("depth") < F.col("end")).cast("long") + F.coalesce("branches", F.lit(0))).alias("n_children"),
         (F.col("leaf") + F.coalesce("hanging_leaves", F.lit(0))).alias("n_leaves"),
@@ -303,7 +304,7 @@ def prefix_trie(turns: DataFrame, heads: Heads) -> DataFrame:
     # Only the top of a chain has a parent of another conversation.  One parent may have very many
     # such children, so it is copied to several tasks.
     salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
-    parents = full.where("n_children > 0").select((F.col("depth") + 1).alias("depth"), F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"), salts.alias("salt"))
+    parents = full.where("branches > 0").select((F.col("depth") + 1).alias("depth"), F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"), salts.alias("salt"))
     tops = full.where("depth = top AND depth > 0").withColumn("salt", F.pmod(F.xxhash64("conv_id"), F.lit(SALTS)).cast("int")).join(parents, ["depth", "parent", "salt"])
     others = full.where("depth > top OR depth = 0").withColumn("parent_conv_id", F.when(F.col("depth") > 0, F.col("conv_id")))
     columns = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256"]
