@@ -14,16 +14,16 @@ from countyline.operators import ingest as ingest_ops
 from countyline.operators import quality
 from countyline.operators import star as star_ops
 from countyline.plans import statements as sql
-from countyline.plans.ingest import stage_batch
+from countyline.plans.ingest import annotated_batch
 from countyline.plans.model import clean_lake, daily_lake, star_of, typed_feed
 from countyline.sources import tables
 from countyline.sources.lake import write_quarantine
-from countyline.session import fresh_path
+from countyline.session import fresh_path, materialize
 
 
 def feed_typing(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted rows of the landed feed, typed; rejected rows go to a quarantine folder."""
-    annotated = stage_batch(tables.case_feed(spark, folder))
+    annotated = materialize(annotated_batch(tables.case_feed(spark, folder)), "staged-batch")
     write_quarantine(feed_ops.rejected_rows(annotated), fresh_path(spark, "quarantine"))
     return feed_ops.typed_rows(annotated)
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,13 +45,39 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     spark.sparkContext.setCheckpointDir(shared_root(spark))
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as that file system names it."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to a fresh Parquet folder under the shared root and read it back.
 
     Used where several branches of one job read the same derived rows: they then scan the
     written table (columnar, pruned, and safe from lost executors) instead of recomputing it.
+    The folder is deleted when the application ends.
     """
     spark = df.sparkSession
     path = fresh_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
+    system, folder = file_system(spark, path)
+    system.deleteOnExit(folder)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def staged(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``df`` written once, as by ``materialize``, for the length of a ``with`` block.
+
+    For jobs that have written all their results when the block ends; the folder is deleted then,
+    also when the job fails.
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, name)
+    try:
+        df.write.mode("errorifexists").parquet(path)
+        yield spark.read.parquet(path)
+    finally:
+        system, folder = file_system(spark, path)
+        system.delete(folder, True)

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import uuid
+import re
+from collections.abc import Iterator
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ from pyspark.sql.types import (
 )
 
 from countyline.schemas import CALENDAR_COLUMNS, FEED_COLUMNS, FEED_TEXT_SCHEMA, LAKE_COLUMNS, LAKE_SCHEMA
+from countyline.session import file_system, staged
 
 
 def _rebalanced(rows: DataFrame, columns: list[str]) -> DataFrame:
@@ -84,23 +86,57 @@ def read_lake(
     return lake.select(*LAKE_COLUMNS)
 
 
+def day_folders(spark: SparkSession, root: str) -> Iterator[tuple[dt.date, str]]:
+    """The lake's day folders with their paths, newest first, found by listing folder names.
+
+    Folders are listed as they are asked for: the newest day takes three listings, however many
+    days the lake holds.  A missing lake has none.
+    """
+
+    def listed(folder: str, column: str) -> list[tuple[int, str]]:
+        system, path = file_system(spark, folder)
+        names = [f.getPath().getName() for f in system.listStatus(path)] if system.exists(path) else []
+        found = [(int(n.removeprefix(f"{column}=")), f"{folder}/{n}") for n in names if re.fullmatch(rf"{column}=\d+", n)]
+        return sorted(found, reverse=True)
+
+    for year, in_year in listed(root.rstrip("/"), "year"):
+        for month, in_month in listed(in_year, "month"):
+            for day, path in listed(in_month, "day"):
+                yield dt.date(year, month, day), path
+
+
 def lake_mark(spark: SparkSession, root: str) -> dt.date | None:
     """The lake's latest observation day, from its rows; None for a lake with no rows.
 
-    Rows are stored under the folder of their own date, so the newest day folder holds the
-    latest rows.  That folder is found from the partition columns alone (no data column is
-    read), and only its rows are then read for their greatest date.
+    Rows are stored under the folder of their own date, so only the newest day folder that holds
+    any is read.
     """
+    for _, path in day_folders(spark, root):
+        rows = spark.read.schema(LAKE_SCHEMA).option("basePath", root).parquet(path)
+        mark = rows.agg(F.max("date")).first()[0]
+        if mark is not None:
+            return mark
+    return None
+
+
+def lake_days(spark: SparkSession, root: str) -> DataFrame:
+    """One row per day folder with files: ``date`` and ``files``, a digest of their names.
+
+    Spark gives every file it writes a new name, so the digest changes when a day gains rows, is
+    restated or repaired.  Files are listed, not opened.
+    """
+    names = r"/year=(\d+)/month=(\d+)/day=(\d+)/"
     try:
-        lake = spark.read.schema(LAKE_SCHEMA).option("basePath", root).parquet(root)
-        newest = lake.agg(F.max(F.make_date("year", "month", "day"))).first()[0]
-        if newest is None:
-            return None
-        return read_lake(spark, root, start=newest, end=newest).agg(F.max("date")).first()[0]
+        files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true").load(root)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], "date date, files string")
+    parts = [F.regexp_extract("path", names, i).cast("int") for i in (1, 2, 3)]
+    name = F.element_at(F.split("path", "/"), -1)
+    return files.select(F.make_date(*parts).alias("date"), name.alias("name")).groupBy("date").agg(
+        F.sha2(F.array_join(F.array_sort(F.collect_list("name")), "/"), 256).alias("files")
+    )
 
 
 def lake_version(spark: SparkSession, root: str) -> str | None:
@@ -158,9 +194,8 @@ def write_quarantine(rejects: DataFrame, root: str) -> None:
     months = batch.select("year", "month").distinct()
     deliveries = batch.select("delivery_id").distinct()
     kept = stored.join(months, ["year", "month"], "left_semi").join(deliveries, "delivery_id", "left_anti")
-    staged = f"{root.rstrip('/')}_staged/{uuid.uuid4().hex[:12]}"
-    kept.select(*batch.columns).unionByName(batch).write.mode("errorifexists").parquet(staged)
-    _write_quarantine_months(spark.read.schema(QUARANTINE_SCHEMA).parquet(staged), root)
+    with staged(kept.select(*batch.columns).unionByName(batch), "quarantined-months") as merged:
+        _write_quarantine_months(merged, root)
 
 
 def _write_quarantine_months(rows: DataFrame, root: str) -> None:

@@ -19,7 +19,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -52,11 +52,12 @@ _COMMIT_SCHEMA = StructType(
 
 
 class Warehouse:
-    """The seven warehouse tables under one root folder."""
+    """The warehouse tables under one root folder: the seven of ``TABLES`` unless others are given."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, tables: dict[str, StructType] = TABLES):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.tables = tables
         self._pending: dict[str, list[str]] = {}
         self._newest: tuple[int, dict[str, list[str]], str | None] | None = None
 
@@ -89,6 +90,10 @@ class Warehouse:
         """Table name to its folders in the newest commit (empty before the first)."""
         return self._latest()[1]
 
+    def next_commit(self) -> int:
+        """The number that this run's commit will have."""
+        return self._latest()[0] + 1
+
     def committed_lake_version(self) -> str | None:
         """The lake's version (``sources.lake.lake_version``) that the newest commit was made from."""
         return self._latest()[2]
@@ -104,7 +109,7 @@ class Warehouse:
 
     def read(self, table: str) -> DataFrame:
         """The table's rows as this run sees them."""
-        return self.spark.read.schema(TABLES[table]).parquet(*self.paths(table))
+        return self.spark.read.schema(self.tables[table]).parquet(*self.paths(table))
 
     def register_views(self) -> list[str]:
         """Expose each table's committed rows to SQL as a temporary view ``<ns>_<table>``."""
@@ -124,24 +129,24 @@ class Warehouse:
         for namespace in NAMESPACES:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
         for table, folders in self.current().items():
-            columns = ", ".join(TABLES[table].fieldNames())
+            columns = ", ".join(self.tables[table].fieldNames())
             rows = " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{folder}`" for folder in folders)
             self.spark.sql(f"CREATE OR REPLACE VIEW {table} AS {rows}")
 
     # -- writing ---------------------------------------------------------------------------
 
     def create_if_absent(self) -> None:
-        """Create the three namespaces and seven tables, empty, unless a commit exists."""
+        """Create the three namespaces and all tables, empty, unless a commit exists."""
         if self.current():
             return
-        for table in TABLES:
+        for table in self.tables:
             self.clear(table)
         self.commit(None)
 
     def _write_folder(self, table: str, rows: DataFrame) -> str:
         ns, name = table.split(".")
         folder = f"{self.root}/{ns}/{name}/v-{uuid.uuid4().hex[:12]}"
-        rows.select(*TABLES[table].fieldNames()).write.mode("errorifexists").parquet(folder)
+        rows.select(*self.tables[table].fieldNames()).write.mode("errorifexists").parquet(folder)
         return folder
 
     def write(self, table: str, rows: DataFrame) -> str:
@@ -157,7 +162,7 @@ class Warehouse:
         (an insert of a query result such as ``total_new_cases`` into ``new_cases``).
         """
         if by_position:
-            rows = rows.toDF(*TABLES[table].fieldNames())
+            rows = rows.toDF(*self.tables[table].fieldNames())
         base = self.paths(table)
         folder = self._write_folder(table, rows)
         self._pending[table] = [*base, folder]
@@ -167,9 +172,18 @@ class Warehouse:
         """Rewrite a table made of many appended folders as one new version."""
         return self.write(table, self.read(table))
 
+    def remove(self, table: str, condition: Column) -> None:
+        """Remove rows from ``table``; only folders that hold such rows are written anew."""
+        folders = []
+        for folder in self.paths(table):
+            rows = self.spark.read.schema(self.tables[table]).parquet(folder)
+            holds_some = not rows.where(condition).isEmpty()
+            folders.append(self._write_folder(table, rows.where(~condition)) if holds_some else folder)
+        self._pending[table] = folders
+
     def clear(self, table: str) -> str:
         """A new, empty version of ``table``."""
-        empty = self.spark.createDataFrame([], TABLES[table])
+        empty = self.spark.createDataFrame([], self.tables[table])
         return self.write(table, empty)
 
     def point(self, table: str, folder: str) -> None:
