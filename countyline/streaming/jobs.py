@@ -9,14 +9,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from countyline.operators.feed import annotate_feed, rejected_rows, typed_rows, with_calendar
 from countyline.operators.revisions import restated_state_report, winning_version
-from countyline.schemas import CALENDAR_COLUMNS, LAKE_COLUMNS, LAKE_SCHEMA, TYPED_SCHEMA
+from countyline.schemas import CALENDAR_COLUMNS, LAKE_COLUMNS, LAKE_SCHEMA, STATE_REPORT_SCHEMA, TYPED_SCHEMA
+from countyline.session import file_system
 
 
 # Default trigger: process everything landed so far, then stop (a scheduled catch-up run).
@@ -134,7 +139,7 @@ def read_latest_table(spark: SparkSession, table_root: str) -> DataFrame:
     return spark.read.parquet(table_root).select(*TYPED_SCHEMA.fieldNames())
 
 
-_TOTALS_SCHEMA = "state string, date date, new_cases double, new_deaths double"
+_STAGED_SCHEMA = StructType([*TYPED_SCHEMA.fields, StructField("year", IntegerType()), StructField("month", IntegerType())])
 
 
 def stream_latest(
@@ -149,45 +154,48 @@ def stream_latest(
 
     A batch reduces its rows to one winner per key, reads the stored rows of only the months
     it touches (a filter on the month folders), keeps the winner of stored and new, and
-    replaces those month folders.  Taking the winner is idempotent, so a replayed batch writes
-    the same rows.  With ``totals_root`` the state-by-day totals of the touched months are
+    replaces those month folders.  Both are written aside first, so a batch that stopped while it
+    replaced them is finished from that copy, and taking the winner again changes nothing.  With ``totals_root`` the state-by-day totals of the touched months are
     recomputed from the stored versions and replaced too, so a revision replaces the old
     version's contribution instead of adding to it.  A daily batch touches the current month
     and, through late rows, one or two before it.
     """
-    staging_root = f"{table_root.rstrip('/')}_staging"
+    # Batch ids start again with every checkpoint.
+    staging_root = f"{table_root.rstrip('/')}_staging/{hashlib.sha256(checkpoint.encode()).hexdigest()[:12]}"
 
-    def process(batch: DataFrame, batch_id: int) -> None:
+    def merge(batch: DataFrame, copy: str) -> None:
+        """Write the touched months as they will be: the winners of stored and new rows."""
         winners = winning_version(typed_rows(annotate_feed(batch)))
-        # The months a batch touches are few; listing them lets the reads below prune the
+        # The months a batch touches are few; listing them lets the read below prune the
         # month folders statically.
-        touched = [(r[0], r[1]) for r in _with_month(winners).select(*_MONTH).distinct().collect()]
-        if not touched:
-            return
-        in_touched = F.lit(False)
-        for y, m in touched:
-            in_touched = in_touched | ((F.col("year") == y) & (F.col("month") == m))
+        touched = [dt.date(r[0], r[1], 1) for r in _with_month(winners).select(*_MONTH).distinct().collect()]
         try:
-            stored = spark.read.parquet(table_root).where(in_touched).select(*TYPED_SCHEMA.fieldNames())
-            merged = winning_version(stored.unionByName(winners))
-        except Exception as err:
+            stored = spark.read.schema(_STAGED_SCHEMA).parquet(table_root).where(F.make_date("year", "month", F.lit(1)).isin(touched))
+            winners = winning_version(stored.select(*TYPED_SCHEMA.fieldNames()).unionByName(winners))
+        except AnalysisException as err:
             if "PATH_NOT_FOUND" not in str(err):
                 raise
-            merged = winners
-        # A table cannot be overwritten by a job that reads it: stage the merge first.
-        staged = f"{staging_root}/batch={batch_id}"
-        _overwrite_folder(_with_month(merged), staged)
-        _overwrite_partitions(spark.read.parquet(staged), table_root, _MONTH)
+        _overwrite_folder(_with_month(winners), copy)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        copy = f"{staging_root}/batch={batch_id}"
+        system, complete = file_system(spark, f"{copy}/_SUCCESS")
+        # A stop while months were being replaced leaves some of them missing from the table, but not
+        # from the finished copy of that batch.
+        resumed = system.exists(complete)
+        if not resumed:
+            merge(batch, copy)
+        months = spark.read.schema(_STAGED_SCHEMA).parquet(copy)
+        _overwrite_partitions(months, table_root, _MONTH)
         if totals_root is not None:
-            current = spark.read.parquet(table_root).where(in_touched).select(*TYPED_SCHEMA.fieldNames())
-            totals = _with_month(restated_state_report(current))
+            totals = _with_month(restated_state_report(months.select(*TYPED_SCHEMA.fieldNames())))
             # A placeholder row per touched month (NULL state, never a real total) makes the
             # overwrite empty a month whose versions are no longer clean.
-            placeholders = spark.createDataFrame(
-                [(None, None, None, None, y, m) for y, m in touched],
-                _TOTALS_SCHEMA + ", year int, month int",
-            )
+            nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in STATE_REPORT_SCHEMA]
+            placeholders = months.select(*nothing, *_MONTH).distinct()
             _overwrite_partitions(totals.unionByName(placeholders), totals_root, _MONTH)
+        if not resumed:
+            system.delete(complete.getParent(), True)
 
     return _start(landed, process, checkpoint, trigger=trigger)
 
