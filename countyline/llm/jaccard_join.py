@@ -11,9 +11,9 @@ corpus in steps, each of which can only drop documents that provably have no par
    so long that two linked sets must share a shingle in it.  A rare one is a key by itself.  Frequent
    ones would make large groups: there the prefix is extended and every pair of neighbours in the
    order is one key, which linked sets must also share.
-4. **Verification** on whole sets.  A key's sets are first compared with its smallest one, and sets
-   found connected need no further comparison with each other; only keys that still hold several
-   unconnected sets go on to compare the rest.
+4. **Verification** on whole sets.  A key's sets are first compared with its smallest one, then with
+   some others; sets found connected need no further comparison with each other.  Only keys that still
+   hold several unconnected sets go on to compare the rest.
 
 Shingles are 64-bit hashes.
 """
@@ -35,6 +35,8 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 # Shingles in more sets than this are frequent, and become keys in pairs.
 FREQUENT = 32
+# Sets of a large group that its others are compared with before all pairs are.
+LEADERS = 32
 HALF = np.uint64(1 << 63)
 # A list of up to this many ids, 8 bytes each, is sent whole to every executor.
 BROADCAST_IDS = 2_000_000
@@ -161,15 +163,17 @@ def _sets(docs: DataFrame) -> DataFrame:
 
 
 def _keys(sets: DataFrame, percent: int) -> DataFrame:
-    """Keys of which linked sets share at least one: (``key``, ``id``, ``n``, ``known``).
+    """Keys of which linked sets share at least one: (``key``, ``id``, ``n``, ``known``, ``alone``, ``place``).
 
     ``known`` is how many of the set's ``n`` shingles it can have in common with a set that it only
     meets at such keys: those in other sets, and at a pair of frequent ones just the frequent ones,
-    since sets with a rare one in common and similar enough also meet at a rare key.
+    since sets with a rare one in common and similar enough also meet at a rare key.  ``alone`` counts
+    the shingles that stand before the key and are surely not common if the sets first meet there, and
+    ``place`` the frequent ones before a pair.
     """
     rows = sets.select("id", F.explode("shingles").alias("shingle"))
     shared = rows.groupBy("shingle").agg(F.count("*").alias("n_sets")).filter("n_sets > 1")
-    ordered = rows.join(shared, "shingle").groupBy("id").agg(F.sort_array(F.collect_list(F.struct((F.col("n_sets") > FREQUENT).alias("frequent"), "shingle"))).alias("shared"))
+    ordered = rows.join(shared, "shingle").groupBy("id").agg(F.sort_array(F.collect_list(F.struct((F.col("n_sets") > FREQUENT).alias("frequent"), "n_sets", "shingle"))).alias("shared"))
     ordered = ordered.select("id", F.size(F.filter("shared", lambda s: ~s["frequent"])).alias("n_rare"), F.col("shared.shingle").alias("shared"))
     ordered = ordered.join(sets.select("id", F.size("shingles").alias("n")), "id")
     # Shingles of one set only come first in the order; the prefix goes on from there.
@@ -182,8 +186,10 @@ def _keys(sets: DataFrame, percent: int) -> DataFrame:
     differ = F.floor(F.col("n") * (100 - percent) / percent)
     frequent = F.slice("shared", F.col("n_rare") + 1, (differ + missing + 2).cast("int"))
     pairs = F.when(F.col("left") > F.col("n_rare"), F.transform(F.slice(frequent, F.lit(2), F.size(frequent)), lambda s, i: F.xxhash64(F.get(frequent, i), s)))
-    keys = ordered.select("id", "n", F.size("shared").alias("known"), F.explode(single).alias("key"))
-    keys = keys.unionByName(ordered.select("id", "n", (F.size("shared") - F.col("n_rare")).alias("known"), F.explode(pairs).alias("key")))
+    n_frequent = F.size("shared") - F.col("n_rare")
+    keys = ordered.select("id", "n", F.size("shared").alias("known"), F.posexplode(single).alias("place", "key"))
+    keys = keys.withColumns({"alone": F.col("n") - F.col("known") + F.col("place"), "place": F.lit(0)})
+    keys = keys.unionByName(ordered.select("id", "n", n_frequent.alias("known"), (F.col("n") - n_frequent).alias("alone"), F.posexplode(pairs).alias("place", "key")))
     several = keys.groupBy("key").agg(F.count("*").alias("n_sets")).filter("n_sets > 1").select("key")
     return keys.join(several, "key")
 
@@ -202,6 +208,19 @@ def _can_link(percent: int) -> Column:
     return 100 * both >= percent * (F.col("one.n") + F.col("other.n") - both)
 
 
+def _can_first_meet(percent: int) -> Column:
+    """Whether similar sets ``one`` and ``other`` can have this key as their first common one.
+
+    They have at least ``both`` shingles in common, so all others of a set have to fit into the rest
+    of it.  Of the frequent shingles before a pair, those in common are parted by others, each of
+    which parts one pair: they are a third of both sets' at most.
+    """
+    both = F.ceil(percent * (F.col("one.n") + F.col("other.n")) / (100 + percent))
+    common = F.floor((F.col("one.place") + F.col("other.place")) / 3)
+    fits = [F.col(f"{s}.alone") + F.col(f"{s}.place") - common <= F.col(f"{s}.n") - both for s in ("one", "other")]
+    return fits[0] & fits[1]
+
+
 def _labelled(keys: DataFrame, links: DataFrame | None) -> DataFrame:
     if links is None:
         return keys.withColumn("label", F.col("id"))
@@ -209,6 +228,36 @@ def _labelled(keys: DataFrame, links: DataFrame | None) -> DataFrame:
     return keys.join(labels, F.col("id") == F.col("node"), "left").select(*keys.columns, F.coalesce("component", "id").alias("label"))
 
 
+def _open(labelled: DataFrame) -> DataFrame:
+    """Keys whose sets are not all connected yet, with their number of sets."""
+    spread = labelled.groupBy("key").agg(F.min("one.label").alias("low"), F.max("one.label").alias("high"), F.count("*").alias("n_sets"))
+    return spread.filter("low != high").select("key", "n_sets")
+
+
+def _with_smallest(labelled: DataFrame) -> DataFrame:
+    """Every set with the one of the least id at each of its keys."""
+    return labelled.join(labelled.groupBy("key").agg(F.min("one").alias("other")), "key")
+
+
+def _with_leaders(labelled: DataFrame) -> DataFrame:
+    """Every set with some others, picked by hash, at the largest of its keys that is still open.
+
+    Not all sets of a large group are similar to its smallest one, but nearly all are to one of these.
+    """
+    rows = labelled.join(_open(labelled), "key")
+    largest = rows.groupBy("one.id").agg(F.max(F.struct("n_sets", "key", "one")).alias("at")).select("at.key", "at.one")
+    order = F.struct(F.xxhash64("one.id").alias("order"), "one")
+    leaders = rows.groupBy("key", F.pmod(F.xxhash64("one.id", F.lit(1)), F.lit(LEADERS)).alias("nth")).agg(F.min(order).alias("leader"))
+    return largest.join(leaders.select("key", F.col("leader.one").alias("other")), "key")
+
+
+def _with_all(labelled: DataFrame, percent: int) -> DataFrame:
+    """All pairs that share a key, are not connected yet and may be similar."""
+    live = labelled.join(_open(labelled), "key").select("key", "one")
+    others = live.select(F.col("key").alias("other_key"), F.col("one").alias("other"))
+    return live.join(others, (F.col("key") == F.col("other_key")) & (F.col("one.label") < F.col("other.label")) & _can_first_meet(percent))
+
+
 def link_groups(docs: DataFrame, percent: int = MIN_PERCENT, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Per document: ``id_column``, n_shingles and component_id.
 
@@ -235,15 +284,9 @@ def link_groups(docs: DataFrame, percent: int = MIN_PERCENT, id_column: str = "d
 
     keys = materialize(_keys(sets, percent), "shingle-keys")
     links = None
-    for leader in (F.min, F.max, None):
-        labelled = _labelled(keys, links).select("key", F.struct("id", "n", "known", "label").alias("one"))
-        open_keys = labelled.groupBy("key").agg(F.min("one.label").alias("low"), F.max("one.label").alias("high"), *([leader("one").alias("other")] if leader else [])).filter("low != high")
-        if leader:
-            pairs = labelled.join(open_keys, "key")
-        else:
-            live = labelled.join(open_keys, "key").select("key", "one")
-            pairs = live.join(live.select(F.col("key").alias("other_key"), F.col("one").alias("other")), (F.col("key") == F.col("other_key")) & (F.col("one.label") < F.col("other.label")) & _can_link(percent))
-        pairs = pairs.filter((F.col("one.label") != F.col("other.label")) & _can_link(percent))
+    for candidates in (_with_smallest, _with_leaders, lambda labelled: _with_all(labelled, percent)):
+        labelled = _labelled(keys, links).select("key", F.struct("id", "n", "known", "alone", "place", "label").alias("one"))
+        pairs = candidates(labelled).filter((F.col("one.label") != F.col("other.label")) & _can_link(percent))
         pairs = pairs.select(F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b")).distinct()
         found = materialize(_verified(pairs, sets, percent), "shingle-links")
         links = found if links is None else links.unionByName(found)
