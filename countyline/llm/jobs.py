@@ -28,6 +28,8 @@ WEIGHTS = {
     "domain": {"web": 0.5, "reference": 0.3, "forum": 0.15, "other": 0.05},
     "lang": {"en": 0.6, "de": 0.15, "es": 0.15, "fr": 0.1},
 }
+# For languages without a share, a null one included.
+UNNAMED_WEIGHT = 0.01
 
 URL_RULES = [
     url_rules.site_rule("org", "/", "allow"),
@@ -71,7 +73,7 @@ def mixed_documents(docs: DataFrame, columns: Sequence[str]) -> DataFrame:
     counted = token_files.add_token_counts(docs, tokenizer_file(OUTPUT_TOKENIZER))
     counted = materialize(counted.select(*columns, "n_tokens"), "counted-documents")
     levels = {"domain": source_domain(), "lang": F.col("lang"), "source": F.col("source")}
-    return mixture.mix_sources(counted, levels, F.col("n_tokens"), WEIGHTS, seed=7)
+    return mixture.mix_sources(counted, levels, F.col("n_tokens"), WEIGHTS, seed=7, unnamed_weight=UNNAMED_WEIGHT)
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,31 +26,33 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def _weight(weights: Mapping[str, float], node: Column, default: float) -> Column:
-    out = F.lit(default)
+def _weight(weights: Mapping[str, float], node: Column, unnamed: float) -> Column:
+    out = F.lit(float(unnamed) if weights else 1.0)
     for name, weight in weights.items():
         out = F.when(node == name, F.lit(float(weight))).otherwise(out)
     return out
 
 
-def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str, Mapping[str, float]], budget: Column, max_epochs: float, default_weight: float = 1.0) -> DataFrame:
+def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str, Mapping[str, float]], budget: Column, max_epochs: float, unnamed_weight: float = 1.0) -> DataFrame:
     """Add ``budget`` to one row per leaf with its ``levels`` and its ``size`` in tokens.
 
     Among siblings with weights w and room c, each gets least(c, w * level), where the level makes
     the gifts add up to the parent's budget.  In order of c / w, it is the largest of
     (budget - room of those before) / (weights from here on).
     """
-    out = leaves.withColumn("room", F.col("size") * F.lit(float(max_epochs)))
+    weight_of = {level: _weight(weights.get(level, {}), F.col(level), unnamed_weight) for level in levels}
+    # What lies under a node without weight can't be used, so it is no room for the nodes above either.
+    usable = F.least(F.lit(1.0), *weight_of.values()) > 0
+    out = leaves.withColumn("room", F.when(usable, F.col("size") * F.lit(float(max_epochs))).otherwise(F.lit(0.0)))
     for depth in range(len(levels)):
         node = list(levels[: depth + 1])
         parent = node[:-1]
-        weight = _weight(weights.get(levels[depth], {}), F.col(levels[depth]), default_weight)
         nodes = out.groupBy(*node).agg(F.sum("room").alias("room"), F.first("budget").alias("given")) if depth else out.groupBy(*node).agg(F.sum("room").alias("room")).withColumn("given", budget)
-        nodes = nodes.withColumn("weight", weight)
-        by_room = Window.partitionBy(*parent).orderBy(F.col("room") / F.nullif(F.col("weight"), F.lit(0.0)), levels[depth])
+        nodes = nodes.withColumn("weight", weight_of[levels[depth]]).filter("weight > 0")
+        by_room = Window.partitionBy(*parent).orderBy(F.col("room") / F.col("weight"), levels[depth])
         before = F.coalesce(F.sum("room").over(by_room.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
         after = F.sum("weight").over(by_room.rowsBetween(Window.currentRow, Window.unboundedFollowing))
-        nodes = nodes.filter("weight > 0").withColumn("level", (F.col("given") - before) / after)
+        nodes = nodes.withColumn("level", (F.col("given") - before) / after)
         most = F.max("level").over(Window.partitionBy(*parent))
         nodes = nodes.select(*[F.col(c).alias(f"node_{c}") for c in node], F.greatest(F.lit(0.0), F.least("room", F.col("weight") * most)).alias("new_budget"))
         same = [F.col(c).eqNullSafe(F.col(f"node_{c}")) for c in node]
@@ -63,12 +65,12 @@ def _place(row_id: Column, epoch: Column, seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), epoch, row_id), 1)
 
 
-def mix_sources(docs: DataFrame, levels: Mapping[str, Column], tokens: Column, weights: Mapping[str, Mapping[str, float]], total_tokens: int | None = None, max_epochs: float = 4.0, seed: int = 0, id_column: str = "doc_id") -> DataFrame:
+def mix_sources(docs: DataFrame, levels: Mapping[str, Column], tokens: Column, weights: Mapping[str, Mapping[str, float]], total_tokens: int | None = None, max_epochs: float = 4.0, seed: int = 0, id_column: str = "doc_id", unnamed_weight: float = 1.0) -> DataFrame:
     """Add to every chosen document how often it is used: (``row``, levels, ``copies``).
 
     ``levels`` names the tree's levels from the top, each with the column that gives a row's node;
-    ``weights`` gives for each level the weights of its nodes, 1 where none is named, and 0 leaves
-    a node out.  ``total_tokens`` is the budget, by default all tokens there are.  ``row`` holds the
+    ``weights`` gives for each level the weights of its nodes: all weigh the same where none is named,
+    ``unnamed_weight`` goes to others than the named ones, and 0 leaves a node out.  ``total_tokens`` is the budget, by default all tokens there are.  ``row`` holds the
     whole input row, so clashing column names do no harm.
 
     A null level is a node of its own.  Rows that repeat an id share one place in the order and are
@@ -81,7 +83,7 @@ def mix_sources(docs: DataFrame, levels: Mapping[str, Column], tokens: Column, w
     leaves = sizes.groupBy(*names).agg(F.sum("tokens").alias("size"))
     # One number for the whole table, taken to the driver.
     total = total_tokens if total_tokens is not None else sizes.agg(F.sum("tokens")).first()[0] or 0
-    leaves = leaf_budgets(leaves, names, weights, F.lit(float(total)), max_epochs)
+    leaves = leaf_budgets(leaves, names, weights, F.lit(float(total)), max_epochs, unnamed_weight)
     whole = F.when(F.col("size") > 0, F.floor(F.col("budget") / F.col("size") + F.lit(1e-9))).otherwise(F.lit(0))
     leaves = leaves.withColumn("epochs", whole.cast("long")).withColumn("rest", F.greatest(F.lit(0), F.floor(F.col("budget") - F.col("epochs") * F.col("size") + F.lit(1e-6)).cast("long")))
     leaves = materialize(leaves.select(*[F.col(n).alias(f"leaf_{n}") for n in names], "epochs", "rest"), "mixture-leaves")

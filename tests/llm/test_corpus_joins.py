@@ -111,6 +111,18 @@ def test_budgets_fill_siblings_before_other_branches(spark):
     assert more == {(d, g): 2 * n for d, g, n in leaves}
 
 
+def test_nodes_without_weight_pass_their_budget_on(spark):
+    leaves = [("a", "x", 500), ("a", "y", 500), ("b", "x", 10), ("b", "y", 500), ("b", "z", 500)]
+    table = spark.createDataFrame(leaves, "domain string, lang string, size long")
+    weights = {"domain": {"a": 1.0, "b": 1.0}, "lang": {"x": 1.0, "y": 0.0}}
+    got = {(r.domain, r.lang): round(r.budget) for r in mixture.leaf_budgets(table, ["domain", "lang"], weights, F.lit(1000.0), 1.0, unnamed_weight=0.5).collect()}
+    # Both domains get 500; x can only take 10 of b's, and z, which is not named, the rest.
+    assert got == {("a", "x"): 500, ("b", "x"): 10, ("b", "z"): 490}
+    got = {(r.domain, r.lang): round(r.budget) for r in mixture.leaf_budgets(table, ["domain", "lang"], weights | {"lang": {"x": 1.0, "y": 0.0, "z": 0.0}}, F.lit(505.0), 1.0).collect()}
+    # Without y and z, b has room for 10 only.
+    assert got == {("a", "x"): 495, ("b", "x"): 10}
+
+
 def test_mixture_takes_prefixes_of_seeded_epochs(spark):
     rows = [(i, "w " * (1 + i % 7), f"s{i % 3}", "clash") for i in range(3000)] + [(3000, None, None, "clash"), (5, "w " * 6, "s2", "clash")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies string")
