@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import posixpath
 import re
+import time
 import uuid
 from collections.abc import Callable
 from typing import BinaryIO
@@ -16,6 +17,11 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 
+def write_id() -> str:
+    """A name for one write to a folder, later ones sorting last, so that writes never share files."""
+    return f"{time.time_ns():016x}{uuid.uuid4().hex[:4]}"
+
+
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path or URI, and the path in it."""
     if re.match(r"file:/(?!/)", uri):

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 
-from countyline.llm.files import list_files, open_file, write_file
+from countyline.llm.files import list_files, open_file, write_file, write_id
 from countyline.llm.pretokens import Memory, PreTokens, byte_level
 
 MAGIC = b"TOKL"
@@ -172,12 +172,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     Documents lie in ascending order of ``id_column`` over the files in order of their names; a
     null id comes first.  A null text counts as empty and gets the end id alone.  Repeated ids
     stay repeated, in order of their texts; other columns are ignored; an empty table writes no
-    file.  Returns one row per file: file, n_docs, n_tokens.
+    file.  Another write to the same folder adds its documents after those that are there.  Returns
+    one row per file: file, n_docs, n_tokens.
     """
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(Tokenizer.from_file(tokenizer_file).to_str())
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    end = np.array([end_id], "<u4").tobytes()
+    end, own_id = np.array([end_id], "<u4").tobytes(), write_id()
     ordered = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     ordered = ordered.repartitionByRange(parts, "id").sortWithinPartitions("id", "text")
 
@@ -190,7 +191,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         def flush() -> pa.RecordBatch:
             nonlocal n_files, waiting
             starts = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])])
-            name = f"{folder}/tokens-{part:06d}-{n_files:06d}.tokl"
+            name = f"{folder}/tokens-{own_id}-{part:06d}-{n_files:06d}.tokl"
             parts_of_file = pack(np.array(doc_ids, np.int64), starts, np.frombuffer(b"".join(ids), "<u4"))
             write_file(name, lambda out: [out.write(x) for x in parts_of_file])
             row = pa.RecordBatch.from_pydict({"file": [name], "n_docs": [len(ids)], "n_tokens": [int(starts[-1])]})

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countyline.llm.files import list_files, open_file, write_file
+from countyline.llm.files import list_files, open_file, write_file, write_id
 
 FILE_BYTES = 64 << 20
 READ_BYTES = 1 << 20
@@ -53,7 +53,8 @@ def write_captures(pages: DataFrame, folder: str, captured_at: str = "1970-01-01
     Of pages with equal html the one with the largest page_id is stored and the others revisit it.
     A null html is an empty payload, a null url an empty one; rows that repeat the largest page_id
     are each stored; a row without page_id is stored as a response that nothing refers to.  Other
-    columns are ignored, and an empty table writes no file.
+    columns are ignored, and an empty table writes no file.  A later write to the same folder adds
+    captures of its own, which do not refer to earlier ones.
     """
     spark = pages.sparkSession
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
@@ -61,6 +62,8 @@ def write_captures(pages: DataFrame, folder: str, captured_at: str = "1970-01-01
     repeated = pages.groupBy(F.col("digest").alias("same")).agg(F.max("page_id").alias("stored"), F.count("page_id").alias("n")).filter("n > 1").drop("n")
     marked = pages.join(repeated, F.col("digest") == F.col("same"), "left").select("page_id", "url", "html", F.when(F.col("page_id") < F.col("stored"), F.col("stored")).alias("refers_to"))
 
+    own_id = write_id()
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, n_files, seen = TaskContext.get().partitionId(), 0, 0
         records: list[bytes] = []
@@ -68,7 +71,7 @@ def write_captures(pages: DataFrame, folder: str, captured_at: str = "1970-01-01
 
         def flush() -> pa.RecordBatch:
             nonlocal n_files, size, captures
-            name = f"{folder}/captures-{part:06d}-{n_files:06d}.warc.gz"
+            name = f"{folder}/captures-{own_id}-{part:06d}-{n_files:06d}.warc.gz"
             write_file(name, lambda out: [out.write(r) for r in records])
             row = pa.RecordBatch.from_pydict({"file": [name], "captures": [captures]})
             records.clear()
@@ -79,23 +82,23 @@ def write_captures(pages: DataFrame, folder: str, captured_at: str = "1970-01-01
             for page_id, url, html, refers_to in zip(*batch.columns, strict=True):
                 seen += 1
                 page_id, url, payload, refers_to = page_id.as_py(), _clean(url.as_py()), html.as_py().encode(), refers_to.as_py()
-                request = _urn("request", part, seen)
+                request = _urn("request", own_id, part, seen)
                 common = {"WARC-Date": captured_at, "WARC-Target-URI": url}
                 http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
                 answer = common | {
                     "WARC-Type": "response" if refers_to is None else "revisit",
-                    "WARC-Record-ID": _urn("page", page_id) if page_id is not None else _urn("response", part, seen),
+                    "WARC-Record-ID": _urn("page", own_id, page_id) if page_id is not None else _urn("response", own_id, part, seen),
                     "WARC-Concurrent-To": request,
                     "WARC-Payload-Digest": f"sha1:{sha1_base32(payload)}",
                     "Content-Type": "application/http; msgtype=response",
                 }
                 if refers_to is not None:
-                    answer |= {"WARC-Refers-To": _urn("page", refers_to), "WARC-Profile": REVISIT_PROFILE}
+                    answer |= {"WARC-Refers-To": _urn("page", own_id, refers_to), "WARC-Profile": REVISIT_PROFILE}
                 about = json.dumps({"page_id": page_id, "refers_to": refers_to}).encode()
                 own = [
                     _record(common | {"WARC-Type": "request", "WARC-Record-ID": request, "Content-Type": "application/http; msgtype=request"}, f"GET {url} HTTP/1.1\r\n\r\n".encode()),
                     _record(answer, http + (payload if refers_to is None else b"")),
-                    _record(common | {"WARC-Type": "metadata", "WARC-Record-ID": _urn("metadata", part, seen), "WARC-Concurrent-To": request, "Content-Type": "application/json"}, about),
+                    _record(common | {"WARC-Type": "metadata", "WARC-Record-ID": _urn("metadata", own_id, part, seen), "WARC-Concurrent-To": request, "Content-Type": "application/json"}, about),
                 ]
                 records += own
                 size += sum(map(len, own))

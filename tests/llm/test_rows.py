@@ -106,6 +106,9 @@ def test_token_files_give_back_every_id(spark, monkeypatch):
     with token_files.open_file(written[-1].file) as f:
         file = token_files.TokenFile(f.read())
     assert [file.token(i) for i in range(file.n_tokens)] == file.tokens().tolist()
+    token_files.write_token_files(docs.limit(3), folder, path, 2)
+    again = token_files.read_token_files(spark, folder, with_ids=False)
+    assert again.count() == len(want) + 3 and again.agg({"start": "max"}).first()[0] > want[-1][1]
 
 
 def test_empty_table_writes_no_tokens(spark):
@@ -194,3 +197,5 @@ def test_captures_read_back(spark, monkeypatch):
         if first:
             assert row.response.block.endswith(payload)
     assert warc.write_captures(pages.limit(0), fresh_path(spark, "archives")).count() == 0
+    warc.write_captures(pages, folder)
+    assert warc.assemble_captures(warc.read_records(spark, folder)).count() == 2 * len(html)
