@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countyline.llm.line_quality import words_of
+from countyline.session import materialize
 
 PUNCTUATION = "".join(map(chr, [*range(0x21, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)])) + "¡¿«»“”„‘’…–—"
 SENTENCE_ENDS = [".", "!", "?", ":", "…"]
@@ -125,17 +126,20 @@ def _join_windows(docs: DataFrame, items: DataFrame, wanted: DataFrame, few_item
     found = templates(docs.filter(F.col(id_column).isNotNull()), id_column, text_column)
     found = found.select("id", F.explode(_windows(window_words)).alias("window"))
     found = found.select("id", F.col("window.place").alias("doc_place"), "window.hash").join(wanted, "hash")
-    # One row for each document, item and shift between them.
+    # One row for each document, item and shift between them; few, and read by several branches below.
     runs = found.groupBy("id", "item", (F.col("doc_place") - F.col("item_place")).alias("shift")).agg(F.collect_set("item_place").alias("places"))
+    runs = materialize(runs, "benchmark-runs")
 
-    words = templates(docs, id_column, text_column).select("id", F.col("cores").alias("doc_cores"))
     asked = items.select(F.col("id").alias("item"), F.col("cores").alias("item_cores"), "template", "few", "few_lowered")
     runs = runs.join(F.broadcast(asked) if few_items else asked, "item")
     covered = F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p, p + window_words - 1))))
     slots = F.filter(covered, lambda p: F.get("template", p).isin(NUMBER, UNIT, NAME))
     runs = runs.select("id", "item", "shift", "places", "item_cores", slots.alias("slots"))
     pairs = F.transform("slots", lambda p: F.struct(p.alias("place"), F.lower(F.get("item_cores", p)).alias("asked"), F.lower(F.get("doc_cores", p + F.col("shift"))).alias("given")))
-    typed = runs.filter(F.size("slots") > 0).join(words, "id").select("id", "item", "places", pairs.alias("pairs"))
+    with_slots = runs.filter(F.size("slots") > 0)
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(with_slots.select("id"), "id", "left_semi")
+    words = templates(texts, "id", "text").select("id", F.col("cores").alias("doc_cores"))
+    typed = with_slots.join(words, "id").select("id", "item", "places", pairs.alias("pairs"))
     typed = typed.select("id", "item", "places", _conflicts().alias("conflicts"))
     agreeing = F.filter("places", lambda p: ~F.exists("conflicts", lambda c: (c >= p) & (c < p + window_words)))
     typed = typed.select("id", "item", F.when(F.size("conflicts") == 0, F.col("places")).otherwise(agreeing).alias("places"))
