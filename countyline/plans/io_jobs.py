@@ -16,7 +16,7 @@ from countyline.plans import ingest as ingest_plan
 from countyline.plans import statements as sql
 from countyline.plans import warehouse as wh_plan
 from countyline.schemas import DAILY_FACT_SCHEMA
-from countyline.session import fresh_path
+from countyline.session import file_system, fresh_path
 from countyline.sources import tables
 from countyline.sources.feed_csv import read_typed_csv
 from countyline.sources.lake import read_lake, read_month_lake
@@ -63,8 +63,12 @@ LAKE_PARTITION_SCAN_SQL = FEED_INCREMENTAL_LOAD_SQL
 
 
 def lake_month_layout(spark: SparkSession, folder: str) -> DataFrame:
-    """The lake rewritten with one folder per month, read back."""
-    month_root = ingest_plan.relayout_by_month(spark, _ingested_lake(spark, folder), fresh_path(spark, "lake-by-month"))
+    """The lake rewritten with one folder per month, read back; it replaces the lake by days."""
+    day_root = _ingested_lake(spark, folder)
+    month_root = ingest_plan.relayout_by_month(spark, day_root, fresh_path(spark, "lake-by-month"))
+    # The month folders are complete, and the day folders were made by this job.
+    system, old = file_system(spark, day_root)
+    system.delete(old, True)
     return read_month_lake(spark, month_root)
 
 

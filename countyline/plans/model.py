@@ -7,14 +7,16 @@ scan reads only the columns its step uses.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from countyline.operators.feed import type_feed
 from countyline.operators.ingest import replay_daily_ingest
-from countyline.operators.star import clean_rows, daily_fact, date_dim, location_dim
+from countyline.operators.star import clean_rows, daily_fact, date_dim, location_dim, state_date_sums
 from countyline.session import materialize
+from countyline.sources.lake import read_lake
 from countyline.sources.tables import case_feed, spread_for_cpu
 
 
@@ -58,6 +60,15 @@ def build_star(clean: DataFrame) -> Star:
     return Star(locations, dates, daily_fact(clean, locations, dates))
 
 
+def lake_state_report(spark: SparkSession, lake_root: str, start: dt.date | str | None = None, end: dt.date | str | None = None) -> DataFrame:
+    """New cases and new deaths per state and day, straight from an existing lake.
+
+    Nothing is typed again or written: only the day folders from ``start`` to ``end`` (inclusive) are
+    read.  The sums equal those over the star schema.
+    """
+    return state_date_sums(clean_rows(read_lake(spark, lake_root, start, end)))
+
+
 def star_of(spark: SparkSession, folder: str) -> Star:
     """The star schema of the whole daily lake."""
     return build_star(clean_lake(spark, folder))

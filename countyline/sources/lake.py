@@ -214,11 +214,11 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_by_month(lake: DataFrame, root: str) -> None:
-    """Write lake rows in one folder per month (``day`` stays a data column)."""
+    """Write lake rows in one folder per month, each file in date order (``day`` stays a data column)."""
     (
         lake.select(*LAKE_COLUMNS)
         .hint("rebalance", "year", "month")
-        .sortWithinPartitions("date")
+        .sortWithinPartitions("year", "month", "date")
         .write.mode("errorifexists")
         .partitionBy("year", "month")
         .parquet(root)

@@ -23,4 +23,10 @@ def test_ingest_then_refresh(spark, small_tables):
         "--warehouse", warehouse, "--exports", exports,
     ])
     assert Warehouse(spark, warehouse).read("report.state_daily_new").count() > 0
+    main(["update", "--landed", small_tables, "--lake", lake, "--quarantine", quarantine, "--warehouse", fresh_path(spark, "daily-warehouse")])
+    out = fresh_path(spark, "report")
+    main(["report", "--lake", lake, "--start", "2021-01-01", "--end", "2021-12-31", "--out", out])
+    written = spark.read.csv(out, header=True, schema="state string, date date, new_cases double, new_deaths double")
+    published = Warehouse(spark, warehouse).read("report.state_daily_new").where("year(date) = 2021")
+    assert as_bag(written.collect()) == as_bag(published.collect())
     assert spark.table("report.state_daily_new").count() == Warehouse(spark, warehouse).read("report.state_daily_new").count()
