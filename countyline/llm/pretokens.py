@@ -8,11 +8,13 @@ to the library as a whole.
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
 from collections.abc import Callable
 
 import regex
+from pyspark import Broadcast
 from tokenizers import Tokenizer
 
 LAST_LATIN = "ɏ"
@@ -20,15 +22,14 @@ LAST_LATIN = "ɏ"
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-def _byte_characters() -> dict[int, int]:
-    """Byte-level vocabularies write visible Latin-1 bytes as themselves and the rest from 256 on."""
+def _byte_characters() -> str:
+    """The character of each byte: visible Latin-1 bytes stand for themselves, the rest from 256 on."""
     visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    hidden = [b for b in range(256) if b not in visible]
-    return {b: 256 + i for i, b in enumerate(hidden)}
+    others = iter(range(256, 512))
+    return "".join(chr(b if b in visible else next(others)) for b in range(256))
 
 
 BYTE_CHARACTERS = _byte_characters()
-SPACE_CHARACTER = chr(BYTE_CHARACTERS[0x20])
 
 
 class Memory(dict):
@@ -75,6 +76,17 @@ class PreTokens:
 
 
 def byte_level(text: str) -> str:
-    if text.isascii() and text.isprintable():
-        return text.replace(" ", SPACE_CHARACTER)
-    return text.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+    """A text as byte-level vocabularies write it."""
+    return codecs.charmap_decode(text.encode(), "strict", BYTE_CHARACTERS)[0]
+
+
+def once_per_worker(shared: Broadcast, make: Callable):
+    """What ``make`` builds from the broadcast ``{"definition": ...}``, built by a worker's first task.
+
+    A Python worker keeps its copy of a broadcast from task to task, and with it the words that the
+    tasks before have encoded.  A new worker starts anew and gets the same results.
+    """
+    own = shared.value
+    if "made" not in own:
+        own["made"] = make(own["definition"])
+    return own["made"]

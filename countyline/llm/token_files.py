@@ -31,13 +31,15 @@ from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 
 from countyline.llm.files import list_files, open_file, write_file, write_id
-from countyline.llm.pretokens import Memory, PreTokens, byte_level
+from countyline.llm.pretokens import Memory, PreTokens, byte_level, once_per_worker
 
 MAGIC = b"TOKL"
 HEAD = "<4sIQQ"
 BLOCK_BITS = 512
 FILE_TOKENS = 4 << 20
 NO_ID = -(2**63)
+# Words whose ids a worker remembers, about 200 bytes each.
+WORDS = 1_000_000
 
 _BEFORE_WORD = re.compile(r"(?<=\S) ")
 
@@ -59,7 +61,7 @@ class PieceIds:
         self.tokenizer.no_truncation()
         self.pre_tokens = PreTokens(self.tokenizer)
         model = self.tokenizer.model
-        self.words = Memory(lambda w: b"".join([t.id.to_bytes(4, "little") for t in model.tokenize(byte_level(w))]))
+        self.words = Memory(lambda w: b"".join([t.id.to_bytes(4, "little") for t in model.tokenize(byte_level(w))]), most=WORDS)
         self.pieces = Memory(self._after_space)
 
     def _after_space(self, piece: str) -> bytes:
@@ -154,12 +156,11 @@ class TokenFile:
 
 def add_token_counts(docs: DataFrame, tokenizer_file: str, text_column: str = "text", name: str = "n_tokens") -> DataFrame:
     """Add how many ids ``write_token_files`` gives each text, without the end; 0 for a null text."""
-    definition = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer_file).to_str())
+    definition = docs.sparkSession.sparkContext.broadcast({"definition": Tokenizer.from_file(tokenizer_file).to_str()})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = None
+        pieces = once_per_worker(definition, PieceIds)
         for batch in batches:
-            pieces = pieces or PieceIds(definition.value)
             tokens = [len(pieces.of(t.as_py() or "")) // 4 for t in batch.column(text_column)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tokens, pa.int64())], [*batch.schema.names, name])
 
@@ -176,14 +177,14 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     one row per file: file, n_docs, n_tokens.
     """
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(Tokenizer.from_file(tokenizer_file).to_str())
+    definition = spark.sparkContext.broadcast({"definition": Tokenizer.from_file(tokenizer_file).to_str()})
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     end, own_id = np.array([end_id], "<u4").tobytes(), write_id()
     ordered = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     ordered = ordered.repartitionByRange(parts, "id").sortWithinPartitions("id", "text")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, part, n_files = None, TaskContext.get().partitionId(), 0
+        pieces, part, n_files = once_per_worker(definition, PieceIds), TaskContext.get().partitionId(), 0
         doc_ids: list[int] = []
         ids: list[bytes] = []
         waiting = 0
@@ -201,7 +202,6 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
             return row
 
         for batch in batches:
-            pieces = pieces or PieceIds(definition.value)
             for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
                 own = (pieces.of(t) if (t := text.as_py()) else b"") + end
                 if ids and waiting + len(own) // 4 > FILE_TOKENS:
