@@ -29,6 +29,7 @@ UNITS = [
     "s", "sec", "seconds", "min", "minutes", "h", "hours", "days", "weeks", "months", "years",
     "percent", "degrees", "dollars", "cents", "euros", "usd", "eur", "mph", "km/h", "w", "kw", "v", "hz",
 ]
+SENTENCE_GAP = r"(?<=[.!?:…])[ \t\x0B\f\r]+|\n"
 NUMBER, UNIT, NAME = "\u0001", "\u0002", "\u0003"
 # A benchmark of up to this many windows, about 100 bytes each, is sent whole to every executor.
 BROADCAST_WINDOWS = 500_000
@@ -96,15 +97,44 @@ def _conflicts() -> Column:
     return F.when(one_value_each, F.array().cast("array<int>")).otherwise(conflicts)
 
 
+def _sentences(texts: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Per text its ``id`` and its distinct ``sentences``, in lower case and without punctuation around words."""
+
+    def plain(sentence: Column) -> Column:
+        return F.array_join(F.filter(F.transform(words_of(sentence), lambda w: F.lower(F.trim(w, F.lit(PUNCTUATION)))), lambda w: w != ""), " ")
+
+    found = F.transform(F.split(F.coalesce(F.col(text_column), F.lit("")), SENTENCE_GAP), plain)
+    return texts.filter(F.col(id_column).isNotNull()).select(F.col(id_column).alias("id"), F.array_distinct(F.filter(found, lambda s: s != "")).alias("sentences"))
+
+
+def _short_items(benchmark: DataFrame, window_words: int, item_id: str, item_text: str) -> DataFrame:
+    """Sentences of items with two words or more, but too few for a window: item, text, n, sentence."""
+    out = _sentences(benchmark, item_id, item_text).withColumn("n_words", F.size(F.split(F.array_join("sentences", " "), " ")))
+    out = out.filter((F.size("sentences") > 0) & F.col("n_words").between(2, window_words - 1))
+    return out.select(F.col("id").alias("item"), F.xxhash64("sentences").alias("text"), F.size("sentences").alias("n"), F.explode("sentences").alias("sentence")).distinct()
+
+
+def _with_short_items(leaks: DataFrame, short: DataFrame, docs: DataFrame, id_column: str, text_column: str, item_id: str) -> DataFrame:
+    """Add the documents that hold every sentence of a short item as a sentence of their own."""
+    said = _sentences(docs, id_column, text_column).select("id", F.explode("sentences").alias("sentence"))
+    found = said.join(short, "sentence").groupBy("id", "item", "text", "n").agg(F.countDistinct("sentence").alias("n_windows")).filter("n_windows = n")
+    found = found.select(F.col("id").alias(id_column), F.col("item").alias(item_id), "n_windows", F.lit(1.0).alias("share"))
+    best = leaks.unionByName(found).groupBy(id_column, item_id).agg(F.max(F.struct("share", "n_windows")).alias("best"))
+    return best.select(id_column, item_id, "best.n_windows", "best.share")
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = 5, min_share: float = 0.5, id_column: str = "doc_id", text_column: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """Documents that hold a benchmark item: ``id_column``, ``item_id``, n_windows, share.
 
     ``share`` is the part of the item's windows found with consistent values, ``min_share`` at
-    least.  Windows of mostly placeholders say little and don't count, so an item needs
-    ``window_words`` words and some windows of plain words to be found.  The share is taken once with
-    names as placeholders and once with names as words, and the greater one counts.  Null and empty texts hold
-    nothing; rows that repeat an id are judged as one; rows without an id and other columns are
-    ignored; empty tables give no rows.
+    least.  Windows of mostly placeholders say little and don't count, so an item needs some windows
+    of plain words to be found.  The share is taken once with names as placeholders and once with
+    names as words, and the greater one counts.  An item with fewer than ``window_words`` words is
+    found where each of its sentences stands word for word as a sentence or line; ``n_windows`` is
+    then their number.  An item of one word is never found.
+
+    Null and empty texts hold nothing; rows that repeat an id are judged as one; rows without an id
+    and other columns are ignored; empty tables give no rows.
     """
     items = templates(benchmark.filter(F.col(item_id).isNotNull()), item_id, item_text).dropDuplicates(["id", "template"])
     items = items.filter(F.size("template") >= window_words)
@@ -117,9 +147,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = 5, min
     try:
         n_windows = plain.count()
         wanted = F.broadcast(plain) if n_windows <= BROADCAST_WINDOWS else plain
-        return _join_windows(docs, items, wanted, n_windows <= BROADCAST_WINDOWS, window_words, min_share, id_column, text_column, item_id)
+        leaks = _join_windows(docs, items, wanted, n_windows <= BROADCAST_WINDOWS, window_words, min_share, id_column, text_column, item_id)
     finally:
         plain.unpersist()
+    short = _short_items(benchmark, window_words, item_id, item_text)
+    return leaks if short.isEmpty() else _with_short_items(leaks, short, docs, id_column, text_column, item_id)
 
 
 def _join_windows(docs: DataFrame, items: DataFrame, wanted: DataFrame, few_items: bool, window_words: int, min_share: float, id_column: str, text_column: str, item_id: str) -> DataFrame:

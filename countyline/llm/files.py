@@ -16,6 +16,8 @@ from typing import BinaryIO
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from countyline.session import file_system
+
 
 def write_id() -> str:
     """A name for one write to a folder, later ones sorting last, so that writes never share files."""
@@ -46,6 +48,12 @@ def open_file(uri: str):
     return system.open_input_file(path)
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create ``folder`` unless it exists, so that a write without rows can be read back too."""
+    system, path = file_system(spark, folder)
+    system.mkdirs(path)
+
+
 def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """One row (``path``, ``length``) per file in ``folder`` whose name fits ``pattern``."""
     found = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)

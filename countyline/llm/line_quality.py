@@ -12,7 +12,16 @@ SPACE = " \t\n\x0b\f\r"
 GAP = r"[ \t\n\x0B\f\r]+"
 SYMBOLS = r"[#*$%&|<>]"
 SEPARATORS = r"[|»›•·→]"
-NOTICE = r"(?i)\b(all rights reserved|copyright \d|licensed under|released under the|terms of (use|service)|privacy policy|cookies?|enable javascript|subscribe to|sign (in|up)|log ?in)\b"
+# Symbols that no number or name explains, as "$3", "5%", "#1" and "AT&T" do.
+DECORATION = r"(?<!\d)(?:[#*$%|<>](?!\d)|&(?! ?[\p{L}\d]))"
+# What legal notices, cookie banners and log-in prompts say, by language.
+NOTICES = {
+    "en": r"all rights reserved|copyright \d|licensed under|released under the|terms of (use|service)|privacy policy|cookies?|enable javascript|subscribe to|sign (in|up)|log ?in",
+    "de": r"alle rechte vorbehalten|lizenziert unter|nutzungsbedingungen|datenschutz(erklärung|richtlinie|hinweise?)|impressum|newsletter abonnieren|jetzt (anmelden|registrieren)|javascript aktivieren",
+    "es": r"todos los derechos reservados|bajo (la )?licencia|(términos|condiciones) de (uso|servicio)|política de privacidad|aviso legal|suscríbete a|inicia(r)? sesión|activa(r)? javascript",
+    "fr": r"tous droits réservés|sous licence|conditions (générales )?d['’]utilisation|politique de confidentialité|mentions légales|abonnez-vous|connectez-vous|activer javascript",
+}
+NOTICE = rf"(?iu)\b({'|'.join(NOTICES.values())})\b"
 # Notice phrases make up at least one part in so many of a notice's characters.
 NOTICE_PART = 6
 SENTENCE_END = r"""[.!?…:;"'”’)\]。！？]\s*$"""
@@ -72,7 +81,7 @@ def line_fails(line: Column) -> Column:
     letters = F.length(F.regexp_replace(line, r"[^\p{L}]+", ""))
     capitals = F.length(F.regexp_replace(line, r"[^\p{Lu}]+", ""))
     words = F.regexp_count(line, F.lit(r"[^ \t\n\x0B\f\r]+"))
-    punctuation = (F.regexp_count(line, F.lit(SYMBOLS)) * 5 > words) | ((letters >= 10) & (capitals * 2 > letters))
+    punctuation = (F.regexp_count(line, F.lit(DECORATION)) * 5 > words) | ((letters >= 10) & (capitals * 2 > letters))
     navigation = (F.regexp_count(line, F.lit(SEPARATORS)) >= 2) | ((words < 4) & ~line.rlike(SENTENCE_END))
     # Prose may mention cookies; a notice has little else to say.
     notice = line.rlike(NOTICE) & ((F.length(line) - F.length(F.regexp_replace(line, NOTICE, ""))) * NOTICE_PART >= F.length(F.trim(line, F.lit(SPACE))))

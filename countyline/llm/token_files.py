@@ -30,8 +30,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 
-from countyline.llm.files import list_files, open_file, write_file, write_id
+from countyline.llm.files import list_files, make_folder, open_file, write_file, write_id
 from countyline.llm.pretokens import Memory, PreTokens, byte_level, once_per_worker
+from countyline.session import materialize
 
 MAGIC = b"TOKL"
 HEAD = "<4sIQQ"
@@ -179,6 +180,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast({"definition": Tokenizer.from_file(tokenizer_file).to_str()})
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    make_folder(spark, folder)
     end, own_id = np.array([end_id], "<u4").tobytes(), write_id()
     ordered = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     ordered = ordered.repartitionByRange(parts, "id").sortWithinPartitions("id", "text")
@@ -213,7 +215,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
             yield flush()
 
     files = ordered.mapInArrow(write, "file string, n_docs long, n_tokens long")
-    return spark.createDataFrame(files.collect(), files.schema)
+    return materialize(files, "written-token-files")
 
 
 def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:

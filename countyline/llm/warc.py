@@ -22,7 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countyline.llm.files import list_files, open_file, write_file, write_id
+from countyline.llm.files import list_files, make_folder, open_file, write_file, write_id
+from countyline.session import materialize
 
 FILE_BYTES = 64 << 20
 READ_BYTES = 1 << 20
@@ -108,8 +109,9 @@ def write_captures(pages: DataFrame, folder: str, captured_at: str = "1970-01-01
         if records:
             yield flush()
 
+    make_folder(spark, folder)
     files = marked.mapInArrow(write, "file string, captures long")
-    return spark.createDataFrame(files.collect(), files.schema)
+    return materialize(files, "written-archives")
 
 
 class _Unpacked:

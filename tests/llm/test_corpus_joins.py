@@ -100,6 +100,25 @@ def test_leaks_in_capitals(spark):
     assert got == dict.fromkeys([(0, 0), (1, 0), (2, 0), (3, 1), (4, 1)], 1.0)
 
 
+def test_leaks_of_short_questions(spark):
+    # Made-up questions.
+    items = ["Who wrote Hamlet?", "Rome fell. When?", "Why?", "a b c d", None, "How many moons has the planet Mars in all?"]
+    texts = [
+        "Here is a quiz. Who wrote Hamlet? Nobody knew.",
+        "Question:\nwho wrote hamlet\nAnswer: a poet",
+        "She told us who wrote Hamlet and why. Why?",
+        "When? They asked again. Rome fell.",
+        "Rome fell. Nobody knows since then.",
+        None,
+        "",
+        "How many moons has the planet Mars in all? Who wrote Hamlet?",
+    ]
+    docs = spark.createDataFrame([*[(i, t, "clash") for i, t in enumerate(texts)], (0, texts[0], "clash"), (None, items[0], "clash")], "doc_id long, text string, sentences string")
+    benchmark = spark.createDataFrame([*enumerate(items), (0, items[0]), (None, "a b")], "item_id long, text string")
+    got = sorted((r.doc_id, r.item_id, r.share) for r in decontaminate.find_leaks(docs, benchmark).collect())
+    assert got == [(0, 0, 1.0), (1, 0, 1.0), (3, 1, 1.0), (7, 0, 1.0), (7, 5, 1.0)]
+
+
 def test_budgets_fill_siblings_before_other_branches(spark):
     leaves = [("a", "x", 100), ("a", "y", 1000), ("b", "x", 1000), ("b", "y", 1000), (None, "x", 10)]
     table = spark.createDataFrame(leaves, "domain string, lang string, size long")

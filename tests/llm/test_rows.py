@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from countyline.llm import chats, line_quality, token_counts, token_files, url_rules, warc
@@ -72,6 +73,23 @@ def test_prose_may_mention_what_notices_say(spark):
     assert got[2].kept and got[2].clean_text == article
 
 
+def test_short_prose_with_symbols_stays_and_notices_in_four_languages_go(spark):
+    # Made-up lines.
+    prose = ["Profits rose $3 million.", "AT&T cut prices.", "About 5% of them left.", "Bread & butter went first.", "He came in #1 again."]
+    notices = [
+        "All rights reserved.",
+        "Alle Rechte vorbehalten.",
+        "Bitte lesen Sie unsere Datenschutzerklärung.",
+        "Todos los derechos reservados.",
+        "Lea nuestra Política de Privacidad.",
+        "Tous droits réservés.",
+        "Consultez nos conditions générales d'utilisation.",
+    ]
+    lines = spark.createDataFrame([(x,) for x in prose + notices + ["Some words here.%%% more.%%%"]], "line string")
+    got = {r.line for r in lines.filter(~line_quality.line_fails(F.col("line"))).collect()}
+    assert got == set(prose)
+
+
 def test_token_counts_equal_the_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
@@ -196,6 +214,8 @@ def test_captures_read_back(spark, monkeypatch):
         assert first or row.response.refers_to in ids
         if first:
             assert row.response.block.endswith(payload)
-    assert warc.write_captures(pages.limit(0), fresh_path(spark, "archives")).count() == 0
+    empty = fresh_path(spark, "archives")
+    assert warc.write_captures(pages.limit(0), empty).count() == 0
+    assert warc.assemble_captures(warc.read_records(spark, empty)).count() == 0
     warc.write_captures(pages, folder)
     assert warc.assemble_captures(warc.read_records(spark, folder)).count() == 2 * len(html)
