@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countyline.schemas import PLACE_COLUMNS
+from countyline.session import materialize
 
 
 def approx_locations_per_state(typed: DataFrame, relative_error: float = 0.01) -> DataFrame:
@@ -44,7 +45,8 @@ def top_locations(clean: DataFrame, k: int = 20, min_share: float = 0.01) -> Dat
     aggregate; totals are exact, so the estimate error is zero.
     """
     positive = F.when(F.col("new_cases") > 0, F.col("new_cases")).otherwise(F.lit(0.0))
-    totals = clean.groupBy(*PLACE_COLUMNS).agg(F.sum(positive).alias("est_total"))
+    # Read twice below: one row per place, written once.
+    totals = materialize(clean.groupBy(*PLACE_COLUMNS).agg(F.sum(positive).alias("est_total")), "place-totals")
     grand = totals.agg(F.sum("est_total")).first()[0] or 0.0
     largest = totals.orderBy(F.desc("est_total"), *PLACE_COLUMNS).limit(k)
     large_share = totals.where(F.col("est_total") >= F.lit(min_share * grand))

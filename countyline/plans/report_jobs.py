@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countyline.operators import audit, history, quality, reports, revisions
+from countyline.operators import audit, history, quality, reports, revisions, spread
 from countyline.operators import star as star_ops
 from countyline.plans import statements as sql
 from countyline.operators.feed import annotate_feed, rejected_rows
@@ -203,9 +203,7 @@ def restated_state_report(spark: SparkSession, folder: str) -> DataFrame:
     return revisions.restated_state_report(snapshot)
 
 
-RESTATED_STATE_REPORT_SQL = sql.with_ctes(
-    _SNAPSHOT_CTE,
-    """SELECT state, date, sum(new_cases) AS new_cases, sum(new_deaths) AS new_deaths
+_RESTATED = """SELECT state, date, sum(new_cases) AS new_cases, sum(new_deaths) AS new_deaths
        FROM snapshot
        WHERE county IS NOT NULL AND fips_code IS NOT NULL AND state IS NOT NULL
          AND total_population IS NOT NULL AND NOT isnan(total_population)
@@ -213,7 +211,53 @@ RESTATED_STATE_REPORT_SQL = sql.with_ctes(
          AND cumulative_deaths IS NOT NULL AND NOT isnan(cumulative_deaths)
          AND new_cases IS NOT NULL AND NOT isnan(new_cases)
          AND new_deaths IS NOT NULL AND NOT isnan(new_deaths)
-       GROUP BY state, date""",
+       GROUP BY state, date"""
+
+RESTATED_STATE_REPORT_SQL = sql.with_ctes(_SNAPSHOT_CTE, _RESTATED)
+
+
+def reproduction_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each state's effective reproduction number by day: above 1 its cases grow."""
+    return spread.reproduction_numbers(restated_state_report(spark, folder))
+
+
+REPRODUCTION_NUMBERS_SQL = sql.with_ctes(
+    _SNAPSHOT_CTE,
+    f""", restated AS ({_RESTATED}),
+       cases AS (SELECT state, date, greatest(new_cases, 0) AS cases FROM restated),
+       weights AS (SELECT CAST(s AS INTEGER) AS s, s * exp(-s / 2.5) / sum(s * exp(-s / 2.5)) OVER () AS w FROM range(1, 15) t(s)),
+       expected AS (SELECT state, date + s AS date, sum(cases * w) AS cases FROM cases, weights GROUP BY 1, 2),
+       starts AS (SELECT state, min(date) AS first FROM restated GROUP BY state),
+       seen AS (SELECT r.state, r.date, sum(c.cases) AS cases
+                FROM restated r JOIN cases c ON c.state = r.state AND c.date BETWEEN r.date - 6 AND r.date GROUP BY 1, 2),
+       due AS (SELECT r.state, r.date, sum(e.cases) AS cases
+               FROM restated r JOIN expected e ON e.state = r.state AND e.date BETWEEN r.date - 6 AND r.date GROUP BY 1, 2)
+       SELECT s.state, s.date, s.cases / nullif(d.cases, 0) AS r
+       FROM seen s JOIN starts ON starts.state = s.state LEFT JOIN due d ON d.state = s.state AND d.date = s.date
+       WHERE s.date >= starts.first + 20""",
+)
+
+
+def hotspot_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """When each location had 100 or more new cases a week per 100,000 residents."""
+    return spread.hotspot_episodes(latest_revision_snapshot(spark, folder))
+
+
+HOTSPOT_EPISODES_SQL = sql.with_ctes(
+    _SNAPSHOT_CTE,
+    """, reports AS (SELECT uid, date, new_cases FROM snapshot WHERE new_cases IS NOT NULL AND NOT isnan(new_cases)),
+       residents AS (SELECT uid, arg_max(total_population, date) AS residents FROM snapshot
+                     WHERE total_population > 0 AND NOT isnan(total_population) GROUP BY uid),
+       days AS (SELECT uid, CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date
+                FROM reports GROUP BY uid),
+       rates AS (SELECT d.uid, d.date, sum(r.new_cases) * 100000 / any_value(p.residents) AS rate
+                 FROM days d JOIN residents p ON p.uid = d.uid
+                 JOIN reports r ON r.uid = d.uid AND r.date BETWEEN d.date - 6 AND d.date GROUP BY 1, 2),
+       hot AS (SELECT *, date - CAST(row_number() OVER (PARTITION BY uid ORDER BY date) AS INTEGER) AS episode
+               FROM rates WHERE rate >= 100)
+       SELECT uid, min(date) AS start_date, max(date) AS end_date, CAST(count(*) AS INTEGER) AS days,
+              first(date ORDER BY rate DESC, date) AS peak_date, max(rate) AS peak_rate
+       FROM hot GROUP BY uid, episode""",
 )
 
 
