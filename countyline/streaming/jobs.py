@@ -165,10 +165,11 @@ def stream_latest(
 
     def merge(batch: DataFrame, copy: str) -> None:
         """Write the touched months as they will be: the winners of stored and new rows."""
-        winners = winning_version(typed_rows(annotate_feed(batch)))
+        typed = typed_rows(annotate_feed(batch))
+        winners = winning_version(typed)
         # The months a batch touches are few; listing them lets the read below prune the
         # month folders statically.
-        touched = [dt.date(r[0], r[1], 1) for r in _with_month(winners).select(*_MONTH).distinct().collect()]
+        touched = [dt.date(r[0], r[1], 1) for r in _with_month(typed).select(*_MONTH).distinct().collect()]
         try:
             stored = spark.read.schema(_STAGED_SCHEMA).parquet(table_root).where(F.make_date("year", "month", F.lit(1)).isin(touched))
             winners = winning_version(stored.select(*TYPED_SCHEMA.fieldNames()).unionByName(winners))
