@@ -5,6 +5,7 @@ from countyline.functions.parse import (
     INTEGER_PATTERN,
     NUMBER_PATTERN,
     calendar_parts,
+    is_blank,
     is_missing,
     names_where,
     strict_date,
@@ -19,6 +20,7 @@ __all__ = [
     "INTEGER_PATTERN",
     "NUMBER_PATTERN",
     "calendar_parts",
+    "is_blank",
     "is_missing",
     "names_where",
     "strict_date",

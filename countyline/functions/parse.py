@@ -13,14 +13,18 @@ from pyspark.sql import functions as F
 # Characters stripped from both ends of every landed value: space, tab, CR, LF.
 TRIM_CHARACTERS = " \t\r\n"
 
-# A calendar day written yyyy-MM-dd; the calendar check itself is done by try_to_date.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# The patterns allow these characters around a value, as the casts do, so values are parsed
+# without a trimmed copy of each.
+_AROUND = f"[{TRIM_CHARACTERS}]*"
+
+# A calendar day written yyyy-MM-dd; the calendar check itself is done by the cast.
+DATE_PATTERN = rf"^{_AROUND}[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}{_AROUND}$"
 
 # An optional sign and digits (county codes).
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = rf"^{_AROUND}[+-]?[0-9]+{_AROUND}$"
 
 # A decimal number with optional exponent, or NaN in any letter case.
-NUMBER_PATTERN = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|[nN][aA][nN])$"
+NUMBER_PATTERN = rf"^{_AROUND}([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|[nN][aA][nN]){_AROUND}$"
 
 
 def _col(c: Column | str) -> Column:
@@ -32,6 +36,11 @@ def trim_to_null(c: Column | str) -> Column:
     return F.nullif(F.btrim(_col(c), F.lit(TRIM_CHARACTERS)), F.lit(""))
 
 
+def is_blank(c: Column | str) -> Column:
+    """Text of nothing but surrounding whitespace; NULL for NULL."""
+    return F.btrim(_col(c), F.lit(TRIM_CHARACTERS)) == F.lit("")
+
+
 def strict_date(c: Column | str) -> Column:
     """A real calendar day written yyyy-MM-dd, else NULL.
 

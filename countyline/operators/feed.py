@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from countyline.functions import (
     calendar_parts,
+    is_blank,
     names_where,
     strict_date,
     strict_double,
@@ -35,33 +36,19 @@ def annotate_feed(feed: DataFrame) -> DataFrame:
     after trimming and does not parse as its type.  ``accepted`` is true exactly when
     ``failed`` is empty; filters use it because a plain boolean stays in generated code.
     """
-    trimmed = {
+    typed = {
         "uid": trim_to_null("uid"),
         "county": trim_to_null("location_name"),
+        "fips_code": strict_int("fips_code"),
         "state": trim_to_null("state"),
-        "date": trim_to_null("date"),
-        "fips_code": trim_to_null("fips_code"),
-        **{c: trim_to_null(c) for c in _NUMERIC},
+        "date": strict_date("date"),
+        **{c: strict_double(c) for c in _NUMERIC},
     }
-    staged = feed.select(
-        *[F.col(c) for c in FEED_COLUMNS],
-        *[trimmed[c].alias(f"_x_{c}") for c in trimmed],
-    )
-    typed = {
-        "uid": F.col("_x_uid"),
-        "county": F.col("_x_county"),
-        "fips_code": strict_int("_x_fips_code"),
-        "state": F.col("_x_state"),
-        "date": strict_date("_x_date"),
-        **{c: strict_double(f"_x_{c}") for c in _NUMERIC},
-    }
-    staged = staged.select(
-        *[F.col(c) for c in FEED_COLUMNS],
-        *[F.col(f"_x_{c}") for c in ["fips_code", *_NUMERIC]],
-        *[typed[c].alias(f"t_{c}") for c in typed],
-    )
+    staged = feed.select(*[F.col(c) for c in FEED_COLUMNS], *[typed[c].alias(f"t_{c}") for c in typed])
+    # A filter on these checks runs before the projection, so they ask for the parsed value first:
+    # only a value that does not parse is looked at again.
     checks = [
-        (c, F.col("t_date").isNull() if c == "date" else F.col(f"_x_{c}").isNotNull() & F.col(f"t_{c}").isNull())
+        (c, F.col("t_date").isNull() if c == "date" else F.col(f"t_{c}").isNull() & F.col(c).isNotNull() & ~is_blank(c))
         for c in CHECKED_COLUMNS
     ]
     accepted = F.lit(True)
@@ -105,7 +92,7 @@ def reject_report(feed: DataFrame) -> DataFrame:
 def project_feed(feed: DataFrame) -> DataFrame:
     """The nine data columns as landed text, ``location_name`` renamed to ``county``, plus
     year, month and day of the date when the trimmed date is a real yyyy-MM-dd day."""
-    day = strict_date(trim_to_null("date"))
+    day = strict_date("date")
     return feed.select(
         F.col("location_name").alias("county"),
         "fips_code",

@@ -75,3 +75,9 @@ def test_projection_keeps_text_and_adds_calendar(spark):
     assert (out["A"]["year"], out["A"]["month"], out["A"]["day"]) == (2023, 3, 4)
     assert out["A"]["date"] == " 2023-03-04 " and out["A"]["fips_code"] == "01"
     assert out["B"]["year"] is None and out["B"]["day"] is None
+
+
+def test_values_are_parsed_without_a_trimmed_copy(spark):
+    df = type_feed(feed(spark, [("u1", "A", "1", "S", " 2023-01-01 ", "1", "1", "1", "\t1\r\n", "1")]))
+    assert df.first()["new_cases"] == 1.0
+    assert "RLIKE(trim(" not in df._jdf.queryExecution().optimizedPlan().toString()
