@@ -7,6 +7,7 @@ from countyline.functions.parse import (
     calendar_parts,
     is_blank,
     is_missing,
+    is_number_or_blank,
     names_where,
     strict_date,
     strict_double,
@@ -22,6 +23,7 @@ __all__ = [
     "calendar_parts",
     "is_blank",
     "is_missing",
+    "is_number_or_blank",
     "names_where",
     "strict_date",
     "strict_double",

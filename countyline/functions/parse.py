@@ -24,7 +24,11 @@ DATE_PATTERN = rf"^{_AROUND}[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}{_AROUND}$"
 INTEGER_PATTERN = rf"^{_AROUND}[+-]?[0-9]+{_AROUND}$"
 
 # A decimal number with optional exponent, or NaN in any letter case.
-NUMBER_PATTERN = rf"^{_AROUND}([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|[nN][aA][nN]){_AROUND}$"
+_NUMBER = r"([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|[nN][aA][nN])"
+NUMBER_PATTERN = rf"^{_AROUND}{_NUMBER}{_AROUND}$"
+
+# The same or blank.  \z is the very end of the text, where $ would let a last line break of any kind follow.
+_NUMBER_OR_BLANK = rf"^{_AROUND}({_NUMBER}{_AROUND})?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -62,6 +66,11 @@ def strict_double(c: Column | str) -> Column:
     return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
 
 
+def is_number_or_blank(c: Column | str) -> Column:
+    """Whether text is a decimal number, NaN, blank or NULL: a plain ``try_cast`` then reads it as ``strict_double`` does."""
+    return F.coalesce(_col(c).rlike(_NUMBER_OR_BLANK), F.lit(True))
+
+
 def is_missing(c: Column | str) -> Column:
     """NULL, or NaN for a floating column: a value the warehouse cannot hold."""
     c = _col(c)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from countyline.functions import (
     calendar_parts,
     is_blank,
+    is_number_or_blank,
     names_where,
     strict_date,
     strict_double,
@@ -79,8 +80,22 @@ def rejected_rows(annotated: DataFrame) -> DataFrame:
 
 
 def type_feed(feed: DataFrame) -> DataFrame:
-    """Accepted rows of a landed feed, typed (see ``annotate_feed``)."""
-    return typed_rows(annotate_feed(feed))
+    """Accepted rows of a landed feed, typed: the same as ``typed_rows(annotate_feed(feed))``.
+
+    A filter over annotated rows parses each value twice, to choose the rows and to give their values.
+    Here it only looks at how numbers are written, and those of accepted rows are cast once.
+    """
+    code = strict_int("fips_code").isNotNull() | F.col("fips_code").isNull() | is_blank("fips_code")
+    accepted = strict_date("date").isNotNull() & code
+    for c in _NUMERIC:
+        accepted = accepted & is_number_or_blank(c)
+    typed = {
+        "uid": trim_to_null("uid"),
+        "county": trim_to_null("location_name"),
+        "state": trim_to_null("state"),
+        **{c: F.col(c).try_cast(kind) for c, kind in {"fips_code": "int", "date": "date", **dict.fromkeys(_NUMERIC, "double")}.items()},
+    }
+    return feed.where(accepted).select(*[typed.get(c, F.col(c)).alias(c) for c in TYPED_COLUMNS])
 
 
 def reject_report(feed: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from countyline.operators.feed import annotate_feed, rejected_rows, typed_rows, with_calendar
+from countyline.operators.feed import annotate_feed, rejected_rows, type_feed, typed_rows, with_calendar
 from countyline.operators.revisions import restated_state_report, winning_version
 from countyline.schemas import CALENDAR_COLUMNS, LAKE_COLUMNS, LAKE_SCHEMA, STATE_REPORT_SCHEMA, TYPED_SCHEMA
 from countyline.session import file_system
@@ -29,12 +29,9 @@ from countyline.session import file_system
 CATCH_UP = {"availableNow": True}
 
 
-def _start(
-    stream: DataFrame, process, checkpoint: str, output_mode: str = "append", trigger: dict | None = None
-) -> StreamingQuery:
+def _start(stream: DataFrame, process, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     return (
         stream.writeStream.foreachBatch(process)
-        .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or CATCH_UP))
         .start()
@@ -165,7 +162,7 @@ def stream_latest(
 
     def merge(batch: DataFrame, copy: str) -> None:
         """Write the touched months as they will be: the winners of stored and new rows."""
-        typed = typed_rows(annotate_feed(batch))
+        typed = type_feed(batch)
         winners = winning_version(typed)
         # The months a batch touches are few; listing them lets the read below prune the
         # month folders statically.
@@ -221,26 +218,31 @@ def stream_delivery_lag(
 ) -> StreamingQuery:
     """Per landing day: rows, late rows, greatest lag and stale rows, kept current.
 
-    A streaming aggregation keyed by landing day.  Its state is one row per landing day, so every
-    day stays open and rows of an older day count whenever they arrive; each batch's updated days
-    replace their folders.
+    Each batch is counted by itself and keeps its counts under its id, so a repeated batch replaces
+    them; ``read_lag_table`` adds them up.  Rows of an older day count whenever they arrive.
     """
-    typed = typed_rows(annotate_feed(landed))
     lag = F.datediff(F.to_date("landed_at"), F.col("date"))
-    counts = typed.groupBy(F.to_date("landed_at").alias("landing_day")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(lag >= late_after_days, F.lit(1))).alias("late_rows"),
-        F.max(lag).cast("int").alias("max_lag_days"),
-        F.count(F.when(lag >= stale_after_days, F.lit(1))).alias("stale_rows"),
-    )
+    # Batch ids start again with every checkpoint.
+    run = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        _overwrite_partitions(batch, table_root, ["landing_day"])
+        counts = type_feed(batch).groupBy(F.to_date("landed_at").alias("landing_day")).agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count(F.when(lag >= late_after_days, F.lit(1))).alias("late_rows"),
+            F.max(lag).cast("int").alias("max_lag_days"),
+            F.count(F.when(lag >= stale_after_days, F.lit(1))).alias("stale_rows"),
+        )
+        _overwrite_folder(counts.withColumn("counted_at", F.current_timestamp()), f"{table_root}/run=r{run}/batch={batch_id}")
 
-    return _start(counts, process, checkpoint, output_mode="update", trigger=trigger)
+    return _start(landed, process, checkpoint, trigger=trigger)
 
 
 def read_lag_table(spark: SparkSession, table_root: str) -> DataFrame:
-    """Per-landing-day timeliness counts kept by ``stream_delivery_lag``."""
-    return spark.read.parquet(table_root).select("landing_day", "rows", "late_rows", "max_lag_days", "stale_rows")
+    """Per-landing-day timeliness counts kept by ``stream_delivery_lag``.
 
+    A stream started anew counts all files again, so the newest one that saw a day tells its counts.
+    """
+    added = [F.sum(c).alias(c) for c in ("rows", "late_rows")] + [F.max("max_lag_days").alias("max_lag_days"), F.sum("stale_rows").alias("stale_rows")]
+    runs = spark.read.parquet(table_root).groupBy("landing_day", "run").agg(*added, F.max("counted_at").alias("counted_at"))
+    newest = F.max_by(F.struct("rows", "late_rows", "max_lag_days", "stale_rows"), "counted_at")
+    return runs.groupBy("landing_day").agg(newest.alias("counts")).select("landing_day", "counts.*")

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from countyline.operators.feed import annotate_feed, project_feed, reject_report, type_feed
+from countyline.operators.feed import annotate_feed, project_feed, reject_report, type_feed, typed_rows
 from countyline.streaming.sources import LANDED_SCHEMA
+from tests.conftest import as_bag
 
 T0 = dt.datetime(2023, 1, 10, 7, 0)
 
@@ -81,3 +82,14 @@ def test_values_are_parsed_without_a_trimmed_copy(spark):
     df = type_feed(feed(spark, [("u1", "A", "1", "S", " 2023-01-01 ", "1", "1", "1", "\t1\r\n", "1")]))
     assert df.first()["new_cases"] == 1.0
     assert "RLIKE(trim(" not in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_accepted_numbers_are_cast_once(spark):
+    values = ["7", " 7\t", "\r\n7", "7\u0085", "7\u2028", "7\n\n", "\u0085", " ", "", None, "nan", " NaN ", "inf", "7d", "0x1p3",
+              "1e999", "-0", "+.5e-3", "7.", ".", "7\x0b", "7 7", "\u0667", "99999999999"]
+    df = feed(spark, [(f"{i}", "A", v if k else "1", "S", "2023-01-01", "1" if k else v, v if not k else "2", "1", "1", "1")
+                      for i, v in enumerate(values) for k in (0, 1)])
+    typed = type_feed(df)
+    assert as_bag(typed.collect()) == as_bag(typed_rows(annotate_feed(df)).collect())
+    plan = typed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("cast(new_cases") == 1
