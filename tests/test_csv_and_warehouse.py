@@ -140,3 +140,14 @@ def test_compact_keeps_rows_in_one_folder(spark):
     wh.commit(None)
     assert len(wh.paths("report.state_daily_new")) == 1
     assert as_bag(wh.read("report.state_daily_new").collect()) == before
+
+
+def test_feed_files_are_read_without_a_shuffle(spark):
+    root = fresh_path(spark, "csv")
+    # Made-up landed files: one with a header alone, and two whose columns stand in opposite orders.
+    _write_text(spark, f"{root}/a", ",".join(FEED_TEXT_COLUMNS))
+    for name, order in (("b", FEED_TEXT_COLUMNS), ("c", FEED_TEXT_COLUMNS[::-1])):
+        _write_text(spark, f"{root}/{name}", "\n".join([",".join(order), *[",".join(f"{name}{i}-{c}" for c in order) for i in range(3)]]))
+    rows = read_feed_csv(spark, root)
+    assert as_bag(rows.collect()) == as_bag([tuple(f"{n}{i}-{c}" for c in FEED_TEXT_COLUMNS) for n in "bc" for i in range(3)])
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
