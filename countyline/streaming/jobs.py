@@ -173,7 +173,8 @@ def stream_latest(
         except AnalysisException as err:
             if "PATH_NOT_FOUND" not in str(err):
                 raise
-        _overwrite_folder(_with_month(winners), copy)
+        # With a month's rows together, replacing the months writes few files.
+        _overwrite_folder(_with_month(winners).hint("rebalance", *_MONTH), copy)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         copy = f"{staging_root}/batch={batch_id}"
