@@ -79,35 +79,26 @@ def duplicate_deliveries(deliveries: DataFrame, feed: DataFrame) -> DataFrame:
     """Files that landed successfully more than once, and whether the copies carried the
     same multiset of rows (the eleven text columns, NULL equal to NULL).
 
-    Exact, without hashing: rows are counted per (file, row content, delivery); the copies
-    are identical when every distinct row content of a file occurs in every one of its
-    copies the same number of times.  Grouping is by row content, so no file's rows gather
-    in one task.
+    Each row is reduced to a digest, and each delivery to its number of rows and the sums of four
+    32-bit parts of their digests, which do not depend on the rows' order.  So the feed's texts are
+    never shuffled, and no delivery's rows gather in one task.
     """
+    # Lengths tell where a value ends, and NULL from empty text.
+    values = [F.coalesce(F.concat(F.length(c), F.lit(":"), F.col(c)), F.lit("-")) for c in FEED_TEXT_COLUMNS]
+    digest = F.sha2(F.concat(*values), 256)
+    parts = [F.conv(F.substr("_digest", F.lit(1 + 8 * i), F.lit(8)), 16, 10).cast("bigint") for i in range(4)]
+    rows = feed.select("delivery_id", digest.alias("_digest"))
+    contents = rows.groupBy("delivery_id").agg(F.struct(F.count(F.lit(1)), *map(F.sum, parts)).alias("_content"))
     files = parse_file_names(deliveries).where(F.col("http_status") == 200)
-    copies = files.groupBy(*FILE_KEY).agg(
-        F.count(F.lit(1)).alias("deliveries"), F.min("delivery_id").alias("first_delivery_id")
-    ).where(F.col("deliveries") > 1)
-    members = files.select(*FILE_KEY, "delivery_id").join(copies.select(*FILE_KEY, "deliveries"), FILE_KEY)
-    rows = feed.select("delivery_id", *FEED_TEXT_COLUMNS).join(members, "delivery_id")
-    per_copy = rows.groupBy(*FILE_KEY, "deliveries", *FEED_TEXT_COLUMNS, "delivery_id").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    per_content = per_copy.groupBy(*FILE_KEY, "deliveries", *FEED_TEXT_COLUMNS).agg(
-        F.count(F.lit(1)).alias("_copies"), F.min("_n").alias("_lo"), F.max("_n").alias("_hi")
-    )
-    mismatched = (
-        per_content.where((F.col("_copies") != F.col("deliveries")) | (F.col("_lo") != F.col("_hi")))
-        .select(*FILE_KEY)
-        .distinct()
-        .withColumn("_mismatch", F.lit(True))
-    )
-    return copies.join(mismatched, FILE_KEY, "left").select(
-        *FILE_KEY,
-        "deliveries",
-        "first_delivery_id",
-        F.col("_mismatch").isNull().alias("identical"),
+    copies = files.select(*FILE_KEY, "delivery_id").join(contents, "delivery_id", "left").groupBy(*FILE_KEY).agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.min("delivery_id").alias("first_delivery_id"),
+        # Deliveries without rows have no content; they are alike only among themselves.
+        F.count("_content").alias("_filled"),
+        F.min("_content").eqNullSafe(F.max("_content")).alias("_alike"),
     )
+    identical = F.col("_alike") & F.col("_filled").isin(F.lit(0), F.col("deliveries"))
+    return copies.where(F.col("deliveries") > 1).select(*FILE_KEY, "deliveries", "first_delivery_id", identical.alias("identical"))
 
 
 def duplicate_feed_rows(feed: DataFrame) -> DataFrame:
