@@ -49,15 +49,20 @@ def replay_daily_ingest(typed: DataFrame, initial_mark: dt.date | str | None = N
     ``initial_mark`` is the lake's latest day before the first of these runs (None for an
     empty lake).  Running the landing days one by one or all at once gives the same rows.
     """
+    return with_calendar(appended_rows(typed, initial_mark))
+
+
+def appended_rows(typed: DataFrame, initial_mark: dt.date | str | None = None) -> DataFrame:
+    """The rows of ``replay_daily_ingest`` with the columns of ``typed``, which needs only ``date`` and ``landed_at``."""
     marks = landing_marks(typed)
     if initial_mark is not None:
         marks = marks.withColumn("mark", F.greatest("mark", F.lit(initial_mark).cast("date")))
-    kept = (
+    return (
         typed.withColumn("landing_day", landing_day())
         .join(F.broadcast(marks), "landing_day")
         .where(F.col("mark").isNull() | (F.col("date") > F.col("mark")))
+        .select(*typed.columns)
     )
-    return with_calendar(kept)
 
 
 def after_mark(rows: DataFrame, mark: dt.date | str | None) -> DataFrame:

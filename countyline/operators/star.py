@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from countyline.functions import calendar_parts, is_missing
@@ -32,10 +32,15 @@ def clean_rows(lake: DataFrame, columns: Sequence[str] = LAKE_DATA_COLUMNS) -> D
     A row whose cases are known but whose code or population is missing drops out here, and
     so do its cases from every later total.
     """
+    return lake.where(is_complete(columns))
+
+
+def is_complete(columns: Sequence[str] = LAKE_DATA_COLUMNS) -> Column:
+    """Whether a row has neither NULL nor NaN in ``columns``."""
     keep = F.lit(True)
     for c in columns:
         keep = keep & ~is_missing(c) if c in _FLOATING else keep & F.col(c).isNotNull()
-    return lake.where(keep)
+    return keep
 
 
 _FLOATING = {"total_population", *MEASURES}

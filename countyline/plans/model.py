@@ -8,13 +8,15 @@ scan reads only the columns its step uses.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from countyline.operators.feed import type_feed
-from countyline.operators.ingest import replay_daily_ingest
-from countyline.operators.star import clean_rows, daily_fact, date_dim, location_dim, state_date_sums
+from countyline.operators.ingest import appended_rows, replay_daily_ingest
+from countyline.operators.star import clean_rows, daily_fact, date_dim, is_complete, location_dim, state_date_sums
 from countyline.session import materialize
 from countyline.sources.lake import read_lake
 from countyline.sources.tables import case_feed, spread_for_cpu
@@ -39,6 +41,17 @@ def daily_lake(spark: SparkSession, folder: str) -> DataFrame:
     return replay_daily_ingest(stored_typed_feed(spark, folder))
 
 
+def clean_lake_columns(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of the clean lake rows, for jobs that need few of them.
+
+    The typed feed is stored with these columns and whether the row is complete in all nine.
+    """
+    stored = {"date": F.col("date"), "landed_at": F.col("landed_at"), **{c: F.col(c) for c in columns}}
+    complete = F.when(is_complete(), F.lit(True)).alias("complete")
+    typed = materialize(typed_feed(spark, folder).select(*stored.values(), complete), "typed-feed")
+    return clean_rows(appended_rows(typed), ["complete"]).select(*columns)
+
+
 def clean_lake(spark: SparkSession, folder: str) -> DataFrame:
     """Lake rows complete in all nine data columns."""
     return clean_rows(daily_lake(spark, folder))

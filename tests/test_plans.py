@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from countyline.operators.history import extend_stable_location_dim, stable_location_dim
-from countyline.plans import model_jobs, report_jobs
+from countyline.plans import model, model_jobs, report_jobs
 from countyline.plans.model import clean_lake
 from tests.conftest import as_bag
 
@@ -68,3 +68,10 @@ def test_state_sums_combine_before_their_shuffle(spark, small_tables):
     plan = _final_plan(model_jobs.state_daily_report(spark, small_tables))
     shuffle = plan.index("Exchange hashpartitioning(state")
     assert "partial_sum(new_cases" in plan[shuffle:]
+
+
+def test_clean_lake_columns_store_only_what_is_asked_for(spark, odd_tables):
+    few = model.clean_lake_columns(spark, odd_tables, ["date", "state"])
+    assert as_bag(few.distinct().collect()) == as_bag(model.clean_lake(spark, odd_tables).select("date", "state").distinct().collect())
+    stored = spark.read.parquet(*few.inputFiles())
+    assert set(stored.columns) == {"date", "landed_at", "state", "complete"}
