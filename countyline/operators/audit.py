@@ -102,9 +102,14 @@ def duplicate_deliveries(deliveries: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def duplicate_feed_rows(feed: DataFrame) -> DataFrame:
-    """Landed rows occurring more than once, identical in all thirteen columns."""
+    """Landed rows occurring more than once, identical in all thirteen columns.
+
+    Nearly all rows differ, so counting them before the shuffle would only fill a task's memory with
+    its whole part of the feed: rows are spread by their values first and counted there.
+    """
     return (
-        feed.groupBy(*FEED_COLUMNS)
+        feed.repartition(*FEED_COLUMNS)
+        .groupBy(*FEED_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
