@@ -3,8 +3,7 @@
 The lake keeps the first statement of a day and ignores later ones; these operators use every
 landed row instead.  The latest version of a (uid, date) is one aggregation: the greatest
 struct of (landed_at, delivery_id, the measures, ...) per key.  Struct comparison puts NULL
-first and NaN above every number, which is the tie-break order wanted, and the aggregation
-combines map-side so a hot key never gathers its rows in one task.
+first and NaN above every number, which is the tie-break order wanted.
 """
 
 from __future__ import annotations
@@ -35,9 +34,13 @@ KEY = ["uid", "date"]
 
 
 def winning_version(rows: DataFrame) -> DataFrame:
-    """One row per (uid, date): the version that wins under ``WINNER_ORDER``."""
+    """One row per (uid, date): the version that wins under ``WINNER_ORDER``.
+
+    Spark finds the greatest struct by sorting, and few rows are revisions of another.  So rows are spread
+    by key first and sorted once, in small shares, instead of also sorting each part of the input.
+    """
     best = F.max(F.struct(*[F.col(c) for c in WINNER_ORDER])).alias("_best")
-    latest = rows.groupBy(*KEY).agg(best)
+    latest = rows.repartition(*KEY).groupBy(*KEY).agg(best)
     return latest.select(*[F.col(c) if c in KEY else F.col(f"_best.{c}").alias(c) for c in TYPED_COLUMNS])
 
 

@@ -77,7 +77,7 @@ def test_clean_lake_columns_store_only_what_is_asked_for(spark, odd_tables):
     assert set(stored.columns) == {"date", "landed_at", "state", "complete"}
 
 
-@pytest.mark.parametrize("job", [report_jobs.duplicate_feed_rows])
+@pytest.mark.parametrize("job", [report_jobs.duplicate_feed_rows, report_jobs.latest_revision_snapshot])
 def test_rows_are_spread_before_they_are_grouped(spark, small_tables, job):
     # Grouping first would hold a task's whole part of the feed in memory, as nearly all rows differ.
     plan = _final_plan(job(spark, small_tables))
