@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countyline.operators.feed import type_feed
-from countyline.operators.ingest import appended_rows, replay_daily_ingest
+from countyline.operators.ingest import appended_rows, landing_day, replay_daily_ingest
 from countyline.operators.star import clean_rows, daily_fact, date_dim, is_complete, location_dim, state_date_sums
 from countyline.session import materialize
 from countyline.sources.lake import read_lake
@@ -41,6 +41,18 @@ def daily_lake(spark: SparkSession, folder: str) -> DataFrame:
     return replay_daily_ingest(stored_typed_feed(spark, folder))
 
 
+def clean_lake_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``date`` of the clean lake rows, for jobs that need to know only which days there are.
+
+    The ingest rule compares days, so rows alike in date, landing day and completeness are stored as one:
+    the stored table grows with the calendar.
+    """
+    complete = F.when(is_complete(), F.lit(True)).alias("complete")
+    days = typed_feed(spark, folder).select("date", landing_day().cast("timestamp_ntz").alias("landed_at"), complete)
+    typed = materialize(days.distinct(), "typed-feed")
+    return clean_rows(appended_rows(typed), ["complete"]).select("date")
+
+
 def clean_lake_columns(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
     """``columns`` of the clean lake rows, for jobs that need few of them.
 

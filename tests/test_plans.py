@@ -83,3 +83,10 @@ def test_rows_are_spread_before_they_are_grouped(spark, small_tables, job):
     plan = _final_plan(job(spark, small_tables))
     assert "Aggregate" in plan
     assert "Aggregate" not in plan[plan.rindex("Exchange hashpartitioning(") :]
+
+
+def test_days_of_the_lake_are_stored_once(spark, small_tables):
+    days = model.clean_lake_dates(spark, small_tables)
+    clean = clean_lake(spark, small_tables)
+    assert as_bag(days.distinct().collect()) == as_bag(clean.select("date").distinct().collect())
+    assert days.count() < clean.count() / 2
