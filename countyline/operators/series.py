@@ -29,8 +29,8 @@ def isotonic_fit(y: np.ndarray) -> np.ndarray:
     """
     sums: list[float] = []
     counts: list[int] = []
-    for v in y:
-        s, n = float(v), 1
+    for v in y.tolist():
+        s, n = v, 1
         while sums and sums[-1] / counts[-1] > s / n:
             s += sums.pop()
             n += counts.pop()
@@ -119,10 +119,10 @@ def spread_backlog(values: np.ndarray, window: int = 14, factor: float = 5.0, mi
     (``dump``, ``correction`` or ``None``).  Totals are kept unless a correction is larger
     than everything before it.
     """
-    out = np.asarray(values, dtype="float64").copy()
+    values = np.asarray(values, dtype="float64")
+    out = values.tolist()
     kinds: list[str | None] = [None] * len(out)
-    for t in range(len(out)):
-        v = out[t]
+    for t, v in enumerate(values.tolist()):
         start = max(0, t - window)
         if v < 0:
             kinds[t] = "correction"
@@ -134,16 +134,18 @@ def spread_backlog(values: np.ndarray, window: int = 14, factor: float = 5.0, mi
                 out[j] -= take
                 need -= take
                 j -= 1
-        elif t > start:
-            base = out[start:t].mean()
+        # Earlier days are never negative, so most days are told from a dump by plain sums; the
+        # allowance leaves close cases to the exact test.
+        elif t > start and v >= min_excess and v * (1 + 1e-9) > factor * sum(out[start:t]) / (t - start):
+            prior = np.array(out[start:t])
+            base = float(prior.mean())
             if v > factor * base and v - base >= min_excess:
                 kinds[t] = "dump"
                 excess = v - base
-                prior = out[start:t]
                 weights = prior / prior.sum() if prior.sum() > 0 else np.full(t - start, 1.0 / (t - start))
-                out[start:t] = prior + excess * weights
+                out[start:t] = (prior + excess * weights).tolist()
                 out[t] = base
-    return out, out - np.asarray(values, dtype="float64"), kinds
+    return np.array(out), np.array(out) - values, kinds
 
 
 def _spread_group(pdf: pd.DataFrame) -> pd.DataFrame:
