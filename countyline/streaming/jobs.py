@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from countyline.operators.feed import annotate_feed, rejected_rows, type_feed, typed_rows, with_calendar, without_accepted_text
+from countyline.operators.feed import rejected_rows, sorted_out, type_feed, typed_rows, with_calendar
 from countyline.operators.revisions import restated_state_report, winning_version
 from countyline.schemas import CALENDAR_COLUMNS, LAKE_COLUMNS, LAKE_SCHEMA, STATE_REPORT_SCHEMA, TYPED_SCHEMA
 from countyline.session import file_system
@@ -102,7 +102,7 @@ def stream_ingest(
     seen_root = f"{lake_root.rstrip('/')}/_seen"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        annotated = without_accepted_text(annotate_feed(batch)).persist()
+        annotated = sorted_out(batch).persist()
         try:
             _overwrite_folder(rejected_rows(annotated), f"{quarantine_root}/batch={batch_id}")
             typed = typed_rows(annotated)

@@ -4,7 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from countyline.operators.feed import annotate_feed, project_feed, reject_report, type_feed, typed_rows
+from countyline.functions.parse import is_number_or_blank, strict_int
+from countyline.operators.feed import (
+    annotate_feed,
+    project_feed,
+    reject_report,
+    rejected_rows,
+    sorted_out,
+    type_feed,
+    typed_rows,
+)
+from countyline.sources import tables
 from countyline.streaming.sources import LANDED_SCHEMA
 from tests.conftest import as_bag
 
@@ -93,3 +103,20 @@ def test_accepted_numbers_are_cast_once(spark):
     assert as_bag(typed.collect()) == as_bag(typed_rows(annotate_feed(df)).collect())
     plan = typed._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("cast(new_cases") == 1
+
+
+def test_numbers_are_told_apart_however_they_are_written(spark):
+    written = ["0", "-3", "007", "+5", " 12 ", "1.5", ".5", "1.", ".", "-", "1e3", "1d", "0x1", "inf", "NaN", "9" * 30, "12\x0b", "\x0012", "", " ", None]
+    df = spark.createDataFrame([(w,) for w in written], "v string")
+    got = {r.v: (r.number, r.code) for r in df.select("v", is_number_or_blank("v").alias("number"), strict_int("v").alias("code")).collect()}
+    assert {w for w in written if not got[w][0]} == {".", "-", "1d", "0x1", "inf", "12\x0b", "\x0012"}
+    assert {w: code for w, (_, code) in got.items() if code is not None} == {"0": 0, "-3": -3, "007": 7, "+5": 5, " 12 ": 12}
+
+
+def test_sorted_out_rows_keep_values_or_text(spark, odd_tables):
+    # Accepted and rejected rows read the same from a stored batch, which holds no list of failed columns.
+    df = tables.case_feed(spark, odd_tables)
+    batch, annotated = sorted_out(df), annotate_feed(df)
+    assert "failed" not in batch.columns
+    assert as_bag(typed_rows(batch).collect()) == as_bag(typed_rows(annotated).collect())
+    assert as_bag(rejected_rows(batch).collect()) == as_bag(rejected_rows(annotated).collect())
