@@ -33,22 +33,29 @@ WINNER_ORDER = [
 KEY = ["uid", "date"]
 
 
-def winning_version(rows: DataFrame) -> DataFrame:
+def winning_version(rows: DataFrame, shares: int | None = None) -> DataFrame:
     """One row per (uid, date): the version that wins under ``WINNER_ORDER``.
 
     Spark finds the greatest struct by sorting, and few rows are revisions of another.  So rows are spread
-    by key first and sorted once, in small shares, instead of also sorting each part of the input.
+    first and sorted once, in small shares, instead of also sorting each part of the input.  They are
+    spread by uid alone: steps that follow a location through its days then find its rows together and
+    in order, and neither shuffle nor sort them again.  ``shares`` is the number of tasks for a large
+    input; Spark's usual number serves others.
     """
     best = F.max(F.struct(*[F.col(c) for c in WINNER_ORDER])).alias("_best")
-    latest = rows.repartition(*KEY).groupBy(*KEY).agg(best)
+    spread = rows.repartition(shares, "uid") if shares else rows.repartition("uid")
+    latest = spread.groupBy(*KEY).agg(best)
     return latest.select(*[F.col(c) if c in KEY else F.col(f"_best.{c}").alias(c) for c in TYPED_COLUMNS])
 
 
-def latest_revision_snapshot(typed: DataFrame, as_of: dt.datetime | str | None = None) -> DataFrame:
-    """The feed as last stated at ``as_of`` (no limit by default): one row per (uid, date)."""
+def latest_revision_snapshot(typed: DataFrame, as_of: dt.datetime | str | None = None, shares: int | None = None) -> DataFrame:
+    """The feed as last stated at ``as_of`` (no limit by default): one row per (uid, date).
+
+    ``shares`` is passed to ``winning_version``.
+    """
     if as_of is not None:
         typed = typed.where(F.col("landed_at") <= F.lit(as_of).cast("timestamp_ntz"))
-    return winning_version(typed)
+    return winning_version(typed, shares)
 
 
 def restated_state_report(snapshot: DataFrame) -> DataFrame:

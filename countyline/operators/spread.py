@@ -51,6 +51,7 @@ def hotspot_episodes(snapshot: DataFrame, min_rate: float = 100.0, days: int = 7
     from the first to the last report count; ``min_rate`` must be above zero.  Of equal peaks the first
     day is named.  Locations without a population have no episodes.
     """
+    by_date = Window.partitionBy("uid").orderBy("date")
     by_day = Window.partitionBy("uid").orderBy(F.unix_date("date"))
     known = (F.col("total_population") > 0) & ~F.isnan("total_population")
     latest = F.max(F.when(known, F.struct("date", "total_population"))).over(Window.partitionBy("uid"))
@@ -58,8 +59,8 @@ def hotspot_episodes(snapshot: DataFrame, min_rate: float = 100.0, days: int = 7
     reports = reports.where(F.col("new_cases").isNotNull() & ~F.isnan("new_cases") & F.col("_residents").isNotNull())
 
     # A report counts for some days; those without another report get a row of their own.
-    until = F.least(F.date_sub(F.lead("date").over(by_day), 1), F.date_add("date", days - 1))
-    filled = reports.withColumn("_until", F.when(F.lead("date").over(by_day).isNull(), F.col("date")).otherwise(until))
+    until = F.least(F.date_sub(F.lead("date").over(by_date), 1), F.date_add("date", days - 1))
+    filled = reports.withColumn("_until", F.when(F.lead("date").over(by_date).isNull(), F.col("date")).otherwise(until))
     filled = filled.select("uid", "_residents", F.posexplode(F.sequence("date", "_until")).alias("_n", "date"), "new_cases")
     cases = F.sum(F.when(F.col("_n") == 0, F.col("new_cases")).otherwise(F.lit(0.0))).over(by_day.rangeBetween(1 - days, 0))
     hot = filled.select("uid", "date", (cases * 100000 / F.col("_residents")).alias("_rate")).where(F.col("_rate") >= min_rate)

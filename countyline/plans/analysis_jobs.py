@@ -7,17 +7,12 @@ from pyspark.sql import functions as F
 
 from countyline.operators import approx, identity, series, signals
 from countyline.operators import star as star_ops
-from countyline.operators.revisions import latest_revision_snapshot
 from countyline.plans import statements as sql
-from countyline.plans.model import clean_lake, typed_feed
-
-
-def _latest(spark: SparkSession, folder: str) -> DataFrame:
-    return latest_revision_snapshot(typed_feed(spark, folder))
+from countyline.plans.model import clean_lake, latest_versions, typed_feed
 
 
 def _clean_latest(spark: SparkSession, folder: str) -> DataFrame:
-    return star_ops.clean_rows(_latest(spark, folder))
+    return star_ops.clean_rows(latest_versions(spark, folder))
 
 
 def approx_locations_per_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +32,7 @@ def approx_top_locations(spark: SparkSession, folder: str) -> DataFrame:
 
 def cumulative_isotonic_repair(spark: SparkSession, folder: str) -> DataFrame:
     """Each location's running case total repaired into a never-decreasing series."""
-    return series.cumulative_isotonic_repair(_latest(spark, folder))
+    return series.cumulative_isotonic_repair(latest_versions(spark, folder))
 
 
 def location_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +42,7 @@ def location_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_report_disaggregation(spark: SparkSession, folder: str) -> DataFrame:
     """Reports covering several days split into whole-number daily estimates."""
-    return series.split_multi_day_reports(star_ops.clean_rows(series.with_covered_days(_latest(spark, folder))))
+    return series.split_multi_day_reports(star_ops.clean_rows(series.with_covered_days(latest_versions(spark, folder))))
 
 
 WEEKLY_REPORT_DISAGGREGATION_SQL = sql.with_ctes(
@@ -76,7 +71,7 @@ WEEKLY_REPORT_DISAGGREGATION_SQL = sql.with_ctes(
 
 def backlog_spread(spark: SparkSession, folder: str) -> DataFrame:
     """A non-negative daily series per location with dumps and corrections spread back."""
-    daily = series.split_multi_day_reports(star_ops.clean_rows(series.with_covered_days(_latest(spark, folder))))
+    daily = series.split_multi_day_reports(star_ops.clean_rows(series.with_covered_days(latest_versions(spark, folder))))
     per_day = daily.groupBy("uid", "date").agg(F.sum("new_cases").alias("new_cases"))
     return series.backlog_spread(per_day)
 

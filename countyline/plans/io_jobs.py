@@ -10,11 +10,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countyline.operators.feed import type_feed
-from countyline.operators.revisions import latest_revision_snapshot
 from countyline.plans import ingest as ingest_plan
 from countyline.plans import statements as sql
 from countyline.plans import warehouse as wh_plan
+from countyline.plans.model import latest_versions
 from countyline.schemas import DAILY_FACT_SCHEMA
 from countyline.session import file_system, fresh_path
 from countyline.sources import tables
@@ -78,7 +77,7 @@ LAKE_MONTH_LAYOUT_SQL = FEED_INCREMENTAL_LOAD_SQL
 def lake_restate_from_date(spark: SparkSession, folder: str, day: dt.date | str = "2023-03-01") -> DataFrame:
     """The lake with its rows from ``day`` on replaced by the latest revisions, read back."""
     root = _ingested_lake(spark, folder)
-    snapshot = latest_revision_snapshot(type_feed(tables.case_feed(spark, folder)))
+    snapshot = latest_versions(spark, folder)
     ingest_plan.restate_from_date(root, snapshot, day)
     return read_lake(spark, root)
 

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from countyline.operators.feed import type_feed
 from countyline.operators.ingest import appended_rows, landing_day, replay_daily_ingest
+from countyline.operators.revisions import latest_revision_snapshot
 from countyline.operators.star import clean_rows, daily_fact, date_dim, is_complete, location_dim, state_date_sums
 from countyline.session import materialize
 from countyline.sources.lake import read_lake
-from countyline.sources.tables import case_feed, spread_for_cpu
+from countyline.sources.tables import case_feed, sorting_shares, spread_for_cpu
 
 
 def typed_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,6 +28,11 @@ def typed_feed(spark: SparkSession, folder: str) -> DataFrame:
     return type_feed(spread_for_cpu(case_feed(spark, folder)))
 
 
+def latest_versions(spark: SparkSession, folder: str, as_of: dt.datetime | str | None = None) -> DataFrame:
+    """The latest version of every location-day of the whole landed feed (lazy)."""
+    return latest_revision_snapshot(typed_feed(spark, folder), as_of, sorting_shares(case_feed(spark, folder)))
+
+
 def stored_typed_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The typed feed written once to the shared folder and read back.
 

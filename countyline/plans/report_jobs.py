@@ -10,7 +10,7 @@ from countyline.operators import audit, history, quality, reports, revisions, sp
 from countyline.operators import star as star_ops
 from countyline.plans import statements as sql
 from countyline.operators.feed import annotate_feed, rejected_rows
-from countyline.plans.model import clean_lake, daily_lake, typed_feed
+from countyline.plans.model import clean_lake, daily_lake, latest_versions, typed_feed
 from countyline.plans.warehouse import extend_stable_star
 from countyline.session import fresh_path
 from countyline.sources import tables
@@ -189,7 +189,7 @@ def latest_revision_snapshot(
     spark: SparkSession, folder: str, as_of: dt.datetime | str | None = None
 ) -> DataFrame:
     """One row per (uid, date): the latest landed version as of a time."""
-    return revisions.latest_revision_snapshot(typed_feed(spark, folder), as_of)
+    return latest_versions(spark, folder, as_of)
 
 
 _SNAPSHOT_CTE = sql.TYPED_FEED_CTE + sql.SNAPSHOT_BLOCK
@@ -199,7 +199,7 @@ LATEST_REVISION_SNAPSHOT_SQL = sql.with_ctes(_SNAPSHOT_CTE, "SELECT * FROM snaps
 
 def restated_state_report(spark: SparkSession, folder: str) -> DataFrame:
     """The state report over the latest version of every location-day."""
-    snapshot = revisions.latest_revision_snapshot(typed_feed(spark, folder))
+    snapshot = latest_versions(spark, folder)
     return revisions.restated_state_report(snapshot)
 
 
@@ -277,7 +277,7 @@ REVISION_LOG_SQL = sql.with_ctes(
 
 def cumulative_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
     """Reports whose running total is not the previous total plus the new cases."""
-    snapshot = revisions.latest_revision_snapshot(typed_feed(spark, folder))
+    snapshot = latest_versions(spark, folder)
     return quality.cumulative_breaks(snapshot)
 
 

@@ -25,6 +25,16 @@ def state_areas(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "state_areas")
 
 
+def sorting_shares(df: DataFrame) -> int | None:
+    """How many tasks should sort a large landed table; None where Spark's usual number is enough.
+
+    An input split is up to 128 MB of compressed rows, too many for one task to sort in memory.  With a
+    number of tasks for each split, a task's share stays the same however large the table is.
+    """
+    shares = 16 * df.rdd.getNumPartitions()
+    return shares if shares > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+
+
 def spread_for_cpu(df: DataFrame) -> DataFrame:
     """Spread rows over the session's cores when the scan gives fewer partitions than that.
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from countyline.operators.history import extend_stable_location_dim, stable_location_dim
-from countyline.plans import model, model_jobs, report_jobs
+from countyline.plans import analysis_jobs, model, model_jobs, report_jobs
 from countyline.plans.model import clean_lake
 from tests.conftest import as_bag
 
@@ -90,3 +90,12 @@ def test_days_of_the_lake_are_stored_once(spark, small_tables):
     clean = clean_lake(spark, small_tables)
     assert as_bag(days.distinct().collect()) == as_bag(clean.select("date").distinct().collect())
     assert days.count() < clean.count() / 2
+
+
+@pytest.mark.parametrize(
+    "job", [report_jobs.hotspot_episodes, analysis_jobs.weekly_report_disaggregation, analysis_jobs.cumulative_isotonic_repair]
+)
+def test_a_location_is_shuffled_once_for_all_its_steps(spark, small_tables, job):
+    # Rows found together by the first step need no second shuffle for the steps that follow their days.
+    plan = _final_plan(job(spark, small_tables))
+    assert plan.count("Exchange hashpartitioning(uid") == 1
